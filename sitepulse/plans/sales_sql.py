@@ -39,7 +39,7 @@ _ORDER_FIELDS = [
 ]
 
 
-def _records_cte(table: str, fields: list[tuple[str, str, str]], required: list[str]) -> str:
+def records_cte(table: str, fields: list[tuple[str, str, str]], required: list[str]) -> str:
     texts = ",\n    ".join(_field(j) for j, _, _ in fields)
     typed = ",\n    ".join(f"{_conv(j, t)} AS {c}" for j, c, t in fields)
     bad = " OR ".join(f"(t_{j} IS NOT NULL AND {_conv(j, t)} IS NULL)"
@@ -71,7 +71,7 @@ records AS (
 )"""
 
 
-ORDER_RECORDS_CTE = _records_cte("order_messages", _ORDER_FIELDS,
+ORDER_RECORDS_CTE = records_cte("order_messages", _ORDER_FIELDS,
                                  ["site_id", "order_id", "price", "quantity"])
 
 _LINE_COLUMNS = """msg_partition, msg_offset, ingest_ts, user_id, order_id, sub_order_id,
