@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.config import scratch_path
 from sitepulse.functions.timefmt import DAY_US
-from sitepulse.operators import decode, lateness, site_metrics
+from sitepulse.operators import decode, lateness, publish, site_metrics, snapshots
 from sitepulse.sources.tables import read_messages
 
 ORDER_TOPIC = "order_messages"
@@ -96,3 +96,53 @@ def site_metrics_15_second_windows(spark: SparkSession, base_dir: str) -> DataFr
     """Metrics per site over 15-second event-time windows after the late-line rule."""
     kept = lateness.kept_lines(landed_lines(spark, base_dir), "15 seconds", 0, WATERMARK_DELAY)
     return site_metrics.site_window_metrics(kept)
+
+
+def order_json_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted lines encoded back to the producer's JSON message values."""
+    return publish.order_json(landed_lines(spark, base_dir))
+
+
+def _kept_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lateness.kept_lines(landed_lines(spark, base_dir), DAY_US, 0, WATERMARK_DELAY)
+
+
+def site_metric_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every 5 s of arrival time, the cumulative metrics of each site day that changed."""
+    return snapshots.refresh_snapshots(_kept_daily(spark, base_dir), "5 seconds")
+
+
+def site_metric_snapshots_utc8(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every second, cumulative metrics per site and UTC+8 day of arrival that changed."""
+    lines = site_metrics.add_window(landed_lines(spark, base_dir), "ingest_ts", DAY_US, UTC8_OFFSET)
+    return snapshots.refresh_snapshots(lines, "1 second")
+
+
+def site_metrics_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Timestamped JSON log line per refreshed result."""
+    snaps = snapshots.refresh_snapshots(_kept_daily(spark, base_dir), "5 seconds", with_date_times=True)
+    return snapshots.log_lines(snaps)
+
+
+def site_metrics_kv_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final key-value entries: per site, its newest day's result as JSON."""
+    results = site_metrics.site_window_metrics(_kept_daily(spark, base_dir), with_date_times=True)
+    return publish.latest_per_site(results)
+
+
+def site_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A JSON change record whenever an open site day's line count changes."""
+    lines = landed_lines(spark, base_dir)
+    kept = lateness.kept_lines(lines, DAY_US, 0, WATERMARK_DELAY)
+    snaps = snapshots.refresh_snapshots(kept, "5 seconds")
+    marks = snapshots.tick_watermarks(lines, "5 seconds", WATERMARK_DELAY)
+    return snapshots.change_records(snaps, marks)
+
+
+def site_metric_ticks_all_open(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every 5 s, the cumulative result of every open site day, changed or not."""
+    lines = landed_lines(spark, base_dir)
+    kept = lateness.kept_lines(lines, DAY_US, 0, WATERMARK_DELAY)
+    snaps = snapshots.refresh_snapshots(kept, "5 seconds")
+    marks = snapshots.tick_watermarks(lines, "5 seconds", WATERMARK_DELAY)
+    return snapshots.all_open_ticks(snaps, marks, "5 seconds", DAY_US)

@@ -152,3 +152,85 @@ LATE_ROWS_DROPPED = _watermarked(DAY) + """
 SELECT msg_partition, msg_offset, ingest_ts, site_id, order_id, event_ts,
   make_timestamp(we_us) AS window_end, make_timestamp(wm_us) AS watermark
 FROM wm WHERE wm_us >= we_us"""
+
+
+def _snapshot_rows(kept: str, group_us: str, width_us: int, offset_us: int, tick_us: int,
+                   extra: str = "") -> str:
+    """Cumulative metrics per tick and group that gained lines in the tick."""
+    return f""",
+g AS (
+  SELECT *, {_window(group_us, width_us, offset_us)} AS gws,
+         {_window("in_us", tick_us)} + {tick_us} AS tick
+  FROM {kept}
+),
+ticks AS (SELECT DISTINCT site_id, gws, tick FROM g),
+snap AS (
+  SELECT t.tick, t.gws, t.site_id,
+    first(k.site_name ORDER BY k.ingest_ts, k.msg_partition, k.msg_offset) AS site_name,
+    list_sort(list(DISTINCT k.order_id)) AS order_ids,
+    count(DISTINCT k.order_id)::BIGINT AS total_order_count,
+    count(*)::BIGINT AS sub_order_count,
+    sum(k.quantity)::BIGINT AS total_quantity,
+    sum(k.price::DECIMAL(20,8) * k.quantity::DECIMAL(10,0))::DOUBLE AS gmv{extra}
+  FROM ticks t JOIN g k ON k.site_id = t.site_id AND k.gws = t.gws AND k.in_us < t.tick
+  GROUP BY t.tick, t.gws, t.site_id
+)"""
+
+
+_SNAP_SELECT = f"""
+SELECT make_timestamp(tick) AS snapshot_at, make_timestamp(gws) AS window_start,
+  make_timestamp(gws + {{width}}) AS window_end, site_id, site_name, order_ids,
+  total_order_count, sub_order_count, total_quantity, gmv
+FROM snap"""
+
+SITE_METRIC_SNAPSHOTS = (_watermarked(DAY) + _snapshot_rows("kept", "ev_us", DAY, 0, 5_000_000)
+                         + _SNAP_SELECT.format(width=DAY))
+
+SITE_METRIC_SNAPSHOTS_UTC8 = (LINES_CTE + _snapshot_rows("lines", "in_us", DAY, 16 * 3_600_000_000,
+                                                         1_000_000)
+                              + _SNAP_SELECT.format(width=DAY))
+
+_DATE_TIMES = """,
+    list(strftime(make_timestamp(k.ev_us), '%Y-%m-%d %H:%M:%S')
+         ORDER BY k.ingest_ts, k.msg_partition, k.msg_offset) AS date_times"""
+
+# The result JSON with every key present; tests drop null-valued keys before comparing.
+_RESULT_JSON = """json_object('dateTimes', date_times, 'gmv', gmv, 'orderIds', order_ids,
+  'siteId', site_id, 'siteName', site_name, 'subOrderCount', sub_order_count,
+  'totalOrderCount', total_order_count, 'totalQuantity', total_quantity)"""
+
+SITE_METRICS_LOG_LINES = (_watermarked(DAY) + _snapshot_rows("kept", "ev_us", DAY, 0, 5_000_000,
+                                                             _DATE_TIMES) + f"""
+SELECT make_timestamp(tick) AS snapshot_at, make_timestamp(gws) AS window_start, site_id,
+  strftime(make_timestamp(tick), '%Y-%m-%d %H:%M:%S') || ' ' || {_RESULT_JSON} AS line
+FROM snap""")
+
+SITE_METRICS_KV_LATEST = _watermarked(DAY) + f""",
+res AS (
+  SELECT {_window("ev_us", DAY)} AS ws, site_id,
+    first(site_name ORDER BY ingest_ts, msg_partition, msg_offset) AS site_name,
+    list_sort(list(DISTINCT order_id)) AS order_ids,
+    count(DISTINCT order_id)::BIGINT AS total_order_count,
+    count(*)::BIGINT AS sub_order_count,
+    sum(quantity)::BIGINT AS total_quantity,
+    sum(price::DECIMAL(20,8) * quantity::DECIMAL(10,0))::DOUBLE AS gmv,
+    list(strftime(make_timestamp(ev_us), '%Y-%m-%d %H:%M:%S')
+         ORDER BY ingest_ts, msg_partition, msg_offset) AS date_times
+  FROM kept GROUP BY 1, 2
+)
+SELECT 'ORDER_AGGREGATION_RESULT:' || site_id AS key, {_RESULT_JSON} AS value
+FROM res QUALIFY ws = max(ws) OVER (PARTITION BY site_id)"""
+
+SITE_CHANGE_FEED = (_watermarked(DAY) + _snapshot_rows("kept", "ev_us", DAY, 0, 5_000_000) + f""",
+tick_max AS (
+  SELECT {_window("in_us", 5_000_000)} + 5000000 AS tick, max(ev_us) AS m FROM lines GROUP BY 1
+),
+tick_wm AS (
+  SELECT tick, max(m) OVER (ORDER BY tick) - 3000000 AS wm FROM tick_max
+)
+SELECT site_id, make_timestamp(gws) AS window_start, make_timestamp(s.tick) AS snapshot_at,
+  json_object('siteId', site_id, 'siteName', site_name, 'totalQuantity', total_quantity,
+              'totalOrderCount', total_order_count, 'subOrderCount', sub_order_count,
+              'gmv', gmv) AS payload
+FROM snap s JOIN tick_wm w ON w.tick = s.tick
+WHERE w.wm < gws + {DAY}""")

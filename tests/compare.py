@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from decimal import Decimal
 
@@ -67,10 +68,22 @@ def _close(a, b, rel):
     return a == b
 
 
+def json_value(text: str, prefix: int = 0):
+    """A JSON object as a sorted tuple of items, null-valued keys dropped."""
+    head, body = text[:prefix], text[prefix:]
+    items = tuple(sorted((k, _norm(v)) for k, v in json.loads(body).items() if v is not None))
+    return (head, items) if prefix else items
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9,
-                     ignore: tuple[int, ...] = ()) -> None:
+                     ignore: tuple[int, ...] = (), json_cols: dict[int, int] | None = None) -> None:
+    """Compare multisets of rows; ``json_cols`` maps a column to a prefix length
+    before its JSON part, and such columns are compared as parsed objects."""
+    json_cols = json_cols or {}
+
     def strip(rows):
-        return [tuple(v for i, v in enumerate(r) if i not in ignore) for r in rows]
+        return [tuple(json_value(v, json_cols[i]) if i in json_cols and v is not None else v
+                      for i, v in enumerate(r) if i not in ignore) for r in rows]
 
     a = sorted(strip(actual), key=_key)
     e = sorted(strip(expected), key=_key)
