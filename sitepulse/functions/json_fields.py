@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,10 +19,6 @@ from sitepulse.schemas import Field
 
 CORRUPT = "_corrupt_record"
 
-# Text accepted for each field type. Integers are plain decimal digits with an
-# optional minus sign; decimals may carry a fraction and an exponent.
-_INTEGER_TEXT = r"^-?[0-9]+$"
-_DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -46,27 +42,56 @@ def parse_object(payload: Column, fields: Sequence[Field]) -> Column:
     return F.from_json(payload, text_schema(fields), _PARSE_OPTIONS)
 
 
-def is_json_object(payload: Column, parsed: Column) -> Column:
+def text_column(field: Field) -> str:
+    return f"_t_{field.json_name}"
+
+
+def with_field_texts(df: DataFrame, fields: Sequence[Field], payload: str = "payload") -> DataFrame:
+    """Add one text column per field plus the corrupt-record column.
+
+    The payload is parsed inside a generator over a one-element array: the
+    optimizer cannot copy a generator's expression into the filters and
+    projections above it, so each payload is parsed exactly once.
+    """
+    parsed = df.select(*df.columns, F.inline(F.array(parse_object(F.col(payload), fields))))
+    return parsed.select(*df.columns,
+                         *[F.col(f"`{f.json_name}`").alias(text_column(f)) for f in fields],
+                         F.col(CORRUPT))
+
+
+def is_json_object(payload: Column) -> Column:
     """True when the payload is one complete JSON object and nothing else.
 
     ``from_json`` flags broken text and non-object roots through the corrupt
-    column; text after a complete object is caught by requiring the payload to
-    end with the closing brace.
+    column; empty input and text after a complete object are caught by
+    requiring the payload to end with the closing brace.
     """
-    return (
-        payload.isNotNull()
-        & parsed.isNotNull()
-        & parsed.getField(CORRUPT).isNull()
-        & payload.rlike(r"\}\s*$")
-    )
+    return payload.isNotNull() & F.col(CORRUPT).isNull() & payload.rlike(r"\}\s*$")
+
+
+def _char_between(ch: Column, chars: str) -> Column:
+    cond = ch.between("0", "9")
+    for c in chars:
+        cond = cond | (ch == c)
+    return cond
 
 
 def convert_text(text: Column, sql_type: str) -> Column:
-    """Convert a field's text to its type; null when absent or not a valid value."""
+    """Convert a field's text to its type; null when absent or not a valid value.
+
+    Integers must be decimal digits with an optional leading minus; decimals
+    may add a fraction and an exponent. The cast does the parsing; the checks
+    on the first and last character reject what the cast alone would also
+    accept (padding, a plus sign, type suffixes, NaN, Infinity, hex forms).
+    """
+    first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
     if sql_type in ("bigint", "int"):
-        return F.when(text.rlike(_INTEGER_TEXT), text.try_cast(sql_type))
+        plain = _char_between(first, "-") & last.between("0", "9")
+        return F.when(plain, text.try_cast(sql_type))
     if sql_type == "double":
-        return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
+        plain = (_char_between(first, "-.") & _char_between(last, ".")
+                 & ~text.contains("x") & ~text.contains("X"))
+        return F.when(plain, text.try_cast("double"))
     if sql_type == "boolean":
         return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
     if sql_type == "string":
@@ -79,18 +104,17 @@ def text_is_valid(text: Column, sql_type: str) -> Column:
     return text.isNull() | convert_text(text, sql_type).isNotNull()
 
 
-def decoded_fields(parsed: Column, fields: Sequence[Field]) -> list[Column]:
+def decoded_fields(fields: Sequence[Field]) -> list[Column]:
     """Typed columns, one per field, named by the field's column name."""
-    return [convert_text(parsed.getField(f.json_name), f.sql_type).alias(f.column)
-            for f in fields]
+    return [convert_text(F.col(text_column(f)), f.sql_type).alias(f.column) for f in fields]
 
 
-def all_fields_valid(parsed: Column, fields: Sequence[Field]) -> Column:
+def all_fields_valid(fields: Sequence[Field]) -> Column:
     """True when every present field converts to its type."""
     cond = F.lit(True)
     for f in fields:
         if f.sql_type != "string":
-            cond = cond & text_is_valid(parsed.getField(f.json_name), f.sql_type)
+            cond = cond & text_is_valid(F.col(text_column(f)), f.sql_type)
     return cond
 
 

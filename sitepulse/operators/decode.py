@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.functions import json_fields as J
@@ -20,38 +20,44 @@ from sitepulse.schemas import (
     QUARANTINE_COLUMNS, RECORD_KEY, STUDENT_FIELDS, STUDENT_REQUIRED, UNPARSEABLE, Field,
 )
 
-_PARSED = "_parsed"
-
-
 def classify_records(messages: DataFrame, fields: Sequence[Field],
                      required: Sequence[str]) -> DataFrame:
     """Add typed field columns, ``decode_error`` and ``reason`` to each record.
 
     ``decode_error`` covers only the JSON rules (unparseable, bad_value);
-    ``reason`` adds the required-field check on top of it.
+    ``reason`` adds the required-field check on top of it. The conversions
+    are evaluated once per record, inside a generator, so the checks and
+    filters built on them only reference plain columns.
     """
-    payload = F.col("payload")
-    parsed = messages.withColumn(_PARSED, J.parse_object(payload, fields))
-    p = F.col(_PARSED)
-    decode_error = (
-        F.when(~J.is_json_object(payload, p), F.lit(UNPARSEABLE))
-        .when(~J.all_fields_valid(p, fields), F.lit(BAD_VALUE))
-    )
-    typed = parsed.select(
-        *messages.columns,
-        *J.decoded_fields(p, fields),
-        decode_error.alias("decode_error"),
-    )
+    texts = J.with_field_texts(messages, fields)
+    typed = texts.select(*texts.columns, F.inline(F.array(F.struct(*J.decoded_fields(fields)))))
+    bad = F.lit(False)
+    for f in fields:
+        if f.sql_type != "string":
+            bad = bad | (F.col(J.text_column(f)).isNotNull() & F.col(f.column).isNull())
+    decode_error = (F.when(~J.is_json_object(F.col("payload")), F.lit(UNPARSEABLE))
+                    .when(bad, F.lit(BAD_VALUE)))
     missing = F.lit(False)
     for name in required:
         missing = missing | F.col(name).isNull()
+    out = typed.select(*messages.columns, *[f.column for f in fields],
+                       decode_error.alias("decode_error"))
     reason = F.coalesce(F.col("decode_error"), F.when(missing, F.lit(MISSING_FIELD)))
-    return typed.withColumn("reason", reason)
+    return out.withColumn("reason", reason)
 
 
 def dedupe_records(df: DataFrame) -> DataFrame:
-    """Keep one row per (msg_partition, msg_offset); copies are identical."""
-    return df.dropDuplicates(list(RECORD_KEY))
+    """Keep one row per (msg_partition, msg_offset).
+
+    Copies of a record agree in every column, and every column here is
+    derived from the record, so a distinct over the row (which must include
+    the record key) keeps exactly one row per record. It runs as a hash
+    aggregation, combined map-side before the shuffle.
+    """
+    missing = [c for c in RECORD_KEY if c not in df.columns]
+    if missing:
+        raise ValueError(f"deduplication needs the record key, missing {missing}")
+    return df.distinct()
 
 
 def _with_event_time(df: DataFrame) -> DataFrame:
@@ -66,10 +72,15 @@ def order_records(messages: DataFrame) -> DataFrame:
     return _with_event_time(classify_records(messages, ORDER_FIELDS, ORDER_REQUIRED))
 
 
-def order_lines(messages: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Accepted order lines, one per distinct record, in the landed column order."""
-    lines = order_records(messages).where(F.col("reason").isNull())
-    lines = lines.select(*ORDER_LINE_COLUMNS)
+def order_lines(messages: DataFrame, dedupe: bool = True,
+                columns: Sequence[str] = ORDER_LINE_COLUMNS) -> DataFrame:
+    """Accepted order lines, one per distinct record.
+
+    ``columns`` picks the landed columns to keep (the record key is always
+    kept), so that only what a job needs crosses the deduplication shuffle.
+    """
+    keep = [*RECORD_KEY, *[c for c in columns if c not in RECORD_KEY]]
+    lines = order_records(messages).where(F.col("reason").isNull()).select(*keep)
     return dedupe_records(lines) if dedupe else lines
 
 
@@ -112,9 +123,3 @@ def accepted_students(messages: DataFrame) -> DataFrame:
 def student_quarantine(messages: DataFrame) -> DataFrame:
     return quarantine(student_records(messages))
 
-
-def required_present(columns: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for name in columns:
-        cond = cond & F.col(name).isNotNull()
-    return cond

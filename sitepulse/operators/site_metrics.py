@@ -110,13 +110,14 @@ def audit_trail(lines: DataFrame, width: str | int = DAY_US, offset: str | int =
                  F.count(F.lit(1)).alias("sub_order_count")))
 
 
-def approx_distinct_orders(lines: DataFrame, relative_error: float = 0.005,
+def approx_distinct_orders(lines: DataFrame, relative_error: float = 0.01,
                            width: str | int = DAY_US, offset: str | int = 0) -> DataFrame:
     """Distinct orders per site and day estimated with HyperLogLog++.
 
-    Each group keeps a fixed-size sketch, so memory does not grow with the
-    number of orders. At 0.5 % relative standard error, a 5 % deviation is a
-    ten-sigma event.
+    Each group keeps a fixed-size sketch (16K registers at 1 % relative
+    standard error), so memory does not grow with the number of orders; a 5 %
+    deviation is a five-sigma event, and small groups are counted almost
+    exactly by the sketch's linear-counting range.
     """
     windowed = add_window(lines, "event_ts", width, offset)
     return (windowed.groupBy("window_start", "window_end", "site_id")

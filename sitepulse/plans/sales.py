@@ -23,9 +23,33 @@ def order_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_messages(spark, base_dir, ORDER_TOPIC)
 
 
-def landed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+# Landed columns the metric jobs read.
+METRIC_INPUT = ("msg_partition", "msg_offset", "ingest_ts", "site_id", "site_name", "order_id",
+                "price", "quantity", "event_ts")
+
+
+def landed_lines(spark: SparkSession, base_dir: str,
+                 columns: tuple[str, ...] = decode.ORDER_LINE_COLUMNS) -> DataFrame:
     """Accepted order lines, one per distinct record."""
-    return decode.order_lines(order_messages(spark, base_dir))
+    return decode.order_lines(order_messages(spark, base_dir), columns=columns)
+
+
+def metric_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted lines with just the columns the metric jobs need."""
+    return landed_lines(spark, base_dir, METRIC_INPUT)
+
+
+def stored_metric_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decode once into a table in the checkpoint folder and read it back.
+
+    Jobs that read the lines in several branches (the late-line rule, the
+    refresh snapshots) would otherwise decode every payload once per branch.
+    The stored table is columnar, so each branch scans only what it uses,
+    and it survives the loss of an executor.
+    """
+    path = scratch_path(spark, "order-lines")
+    metric_lines(spark, base_dir).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def order_feed_landing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,47 +78,47 @@ def land_orders(spark: SparkSession, base_dir: str, lines_path: str, quarantine_
 
 def site_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Metrics per site and UTC day of event time, every accepted line counted."""
-    return site_metrics.site_daily_metrics(landed_lines(spark, base_dir))
+    return site_metrics.site_daily_metrics(metric_lines(spark, base_dir))
 
 
 def site_daily_metrics_utc8(spark: SparkSession, base_dir: str) -> DataFrame:
     """Metrics per site and UTC+8 calendar day of event time."""
-    return site_metrics.site_daily_metrics(landed_lines(spark, base_dir), offset=UTC8_OFFSET)
+    return site_metrics.site_daily_metrics(metric_lines(spark, base_dir), offset=UTC8_OFFSET)
 
 
 def site_audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per site and UTC day, every line's event time in arrival order."""
-    return site_metrics.audit_trail(landed_lines(spark, base_dir))
+    return site_metrics.audit_trail(metric_lines(spark, base_dir))
 
 
 def site_daily_distinct_orders_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct orders per site and UTC day from a fixed-size sketch."""
-    return site_metrics.approx_distinct_orders(landed_lines(spark, base_dir))
+    return site_metrics.approx_distinct_orders(metric_lines(spark, base_dir))
 
 
 def site_metrics_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store hourly partials, then merge the stored partials into daily rows."""
     partials_path = scratch_path(spark, "hourly-partials")
-    site_metrics.hourly_partials(landed_lines(spark, base_dir)).write.parquet(partials_path)
+    site_metrics.hourly_partials(metric_lines(spark, base_dir)).write.parquet(partials_path)
     return site_metrics.merge_partials(spark.read.parquet(partials_path))
 
 
 def site_daily_metrics_late_dropped(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily metrics over the lines the 3-second watermark keeps."""
-    kept = lateness.kept_lines(landed_lines(spark, base_dir), DAY_US, 0, WATERMARK_DELAY)
+    kept = lateness.kept_lines(stored_metric_lines(spark, base_dir), DAY_US, 0, WATERMARK_DELAY)
     return site_metrics.site_window_metrics(kept)
 
 
 def late_rows_dropped(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines the event-time dashboard drops, with the watermark that dropped them."""
-    late = lateness.late_lines(landed_lines(spark, base_dir), DAY_US, 0, WATERMARK_DELAY)
+    late = lateness.late_lines(stored_metric_lines(spark, base_dir), DAY_US, 0, WATERMARK_DELAY)
     return late.select("msg_partition", "msg_offset", "ingest_ts", "site_id", "order_id",
                        "event_ts", "window_end", "watermark")
 
 
 def site_metrics_15_second_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Metrics per site over 15-second event-time windows after the late-line rule."""
-    kept = lateness.kept_lines(landed_lines(spark, base_dir), "15 seconds", 0, WATERMARK_DELAY)
+    kept = lateness.kept_lines(stored_metric_lines(spark, base_dir), "15 seconds", 0, WATERMARK_DELAY)
     return site_metrics.site_window_metrics(kept)
 
 
@@ -104,7 +128,7 @@ def order_json_publish(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _kept_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lateness.kept_lines(landed_lines(spark, base_dir), DAY_US, 0, WATERMARK_DELAY)
+    return lateness.kept_lines(stored_metric_lines(spark, base_dir), DAY_US, 0, WATERMARK_DELAY)
 
 
 def site_metric_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,7 +138,7 @@ def site_metric_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def site_metric_snapshots_utc8(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every second, cumulative metrics per site and UTC+8 day of arrival that changed."""
-    lines = site_metrics.add_window(landed_lines(spark, base_dir), "ingest_ts", DAY_US, UTC8_OFFSET)
+    lines = site_metrics.add_window(metric_lines(spark, base_dir), "ingest_ts", DAY_US, UTC8_OFFSET)
     return snapshots.refresh_snapshots(lines, "1 second")
 
 
@@ -132,7 +156,7 @@ def site_metrics_kv_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def site_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """A JSON change record whenever an open site day's line count changes."""
-    lines = landed_lines(spark, base_dir)
+    lines = stored_metric_lines(spark, base_dir)
     kept = lateness.kept_lines(lines, DAY_US, 0, WATERMARK_DELAY)
     snaps = snapshots.refresh_snapshots(kept, "5 seconds")
     marks = snapshots.tick_watermarks(lines, "5 seconds", WATERMARK_DELAY)
@@ -141,7 +165,7 @@ def site_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def site_metric_ticks_all_open(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every 5 s, the cumulative result of every open site day, changed or not."""
-    lines = landed_lines(spark, base_dir)
+    lines = stored_metric_lines(spark, base_dir)
     kept = lateness.kept_lines(lines, DAY_US, 0, WATERMARK_DELAY)
     snaps = snapshots.refresh_snapshots(kept, "5 seconds")
     marks = snapshots.tick_watermarks(lines, "5 seconds", WATERMARK_DELAY)

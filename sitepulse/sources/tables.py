@@ -23,9 +23,26 @@ def _conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread_by_record(messages: DataFrame) -> DataFrame:
+    """Hash-partition a small batch input by record key when it has few splits.
+
+    Decoding is the expensive per-row step. A table stored in fewer splits
+    than the cluster has cores would decode on a few tasks only; partitioning
+    it by (msg_partition, msg_offset) spreads that work, and the later
+    removal of records landed twice reuses this partitioning instead of
+    shuffling again. Inputs with enough splits are left as they are.
+    """
+    if messages.isStreaming:
+        return messages
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() >= cores:
+        return messages
+    return messages.repartition(cores, "msg_partition", "msg_offset")
+
+
 def read_messages(spark: SparkSession, base_dir: str, topic_table: str) -> DataFrame:
     """A landed topic: msg_partition, msg_offset, ingest_ts, payload."""
-    return _conform(read_table(spark, base_dir, topic_table), MESSAGE_SCHEMA)
+    return spread_by_record(_conform(read_table(spark, base_dir, topic_table), MESSAGE_SCHEMA))
 
 
 def read_students(spark: SparkSession, base_dir: str) -> DataFrame:

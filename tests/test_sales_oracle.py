@@ -32,7 +32,9 @@ def test_matches_reference_sql(spark, request, name, folder):
     assert_same_rows(spark_rows(query(spark, base)), duck_rows(duck_for(base), sql))
 
 
-def test_approx_distinct_within_bound(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_approx_distinct_within_bound(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     approx = sales.site_daily_distinct_orders_approx(spark, sf001)
     exact = sales.site_daily_metrics(spark, sf001)
     joined = approx.join(exact, ["window_start", "site_id"]).select(
