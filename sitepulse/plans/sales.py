@@ -170,3 +170,20 @@ def site_metric_ticks_all_open(spark: SparkSession, base_dir: str) -> DataFrame:
     snaps = snapshots.refresh_snapshots(kept, "5 seconds")
     marks = snapshots.tick_watermarks(lines, "5 seconds", WATERMARK_DELAY)
     return snapshots.all_open_ticks(snaps, marks, "5 seconds", DAY_US)
+
+
+def site_daily_order_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily site metrics with an exact distinct-order count but no id list.
+
+    Counting distinct orders without keeping them lets Spark aggregate by
+    (site, day, order) first, which spreads even the busiest site's day over
+    many tasks; use it for days too large to list every order id.
+    """
+    return site_metrics.site_window_metrics(metric_lines(spark, base_dir), with_order_ids=False)
+
+
+def quarantine_reasons_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected order records per UTC day of arrival and reason, for landing monitoring."""
+    rejected = site_metrics.add_window(order_quarantine(spark, base_dir), "ingest_ts", DAY_US)
+    return (rejected.groupBy("window_start", "window_end", "reason")
+            .agg(F.count(F.lit(1)).alias("record_count")))

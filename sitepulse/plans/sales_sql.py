@@ -234,3 +234,19 @@ SELECT site_id, make_timestamp(gws) AS window_start, make_timestamp(s.tick) AS s
               'gmv', gmv) AS payload
 FROM snap s JOIN tick_wm w ON w.tick = s.tick
 WHERE w.wm < gws + {DAY}""")
+
+SITE_DAILY_ORDER_COUNTS = LINES_CTE + f"""
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + {DAY}) AS window_end, site_id,
+  first(site_name ORDER BY ingest_ts, msg_partition, msg_offset) AS site_name,
+  count(DISTINCT order_id)::BIGINT AS total_order_count,
+  count(*)::BIGINT AS sub_order_count,
+  sum(quantity)::BIGINT AS total_quantity,
+  sum(price::DECIMAL(20,8) * quantity::DECIMAL(10,0))::DOUBLE AS gmv
+FROM (SELECT *, {_window("ev_us", DAY)} AS ws FROM lines)
+GROUP BY ws, site_id"""
+
+QUARANTINE_REASONS_DAILY = f"""WITH {ORDER_RECORDS_CTE}
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + {DAY}) AS window_end, reason,
+  count(*)::BIGINT AS record_count
+FROM (SELECT *, {_window("epoch_us(ingest_ts)", DAY)} AS ws FROM records WHERE reason IS NOT NULL)
+GROUP BY ws, reason"""

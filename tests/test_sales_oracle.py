@@ -21,6 +21,9 @@ CASES = {
     "late_rows_dropped": (sales.late_rows_dropped, sales_sql.LATE_ROWS_DROPPED),
     "site_metrics_15_second_windows": (sales.site_metrics_15_second_windows,
                                        sales_sql.SITE_METRICS_15_SECOND_WINDOWS),
+    "site_daily_order_counts": (sales.site_daily_order_counts, sales_sql.SITE_DAILY_ORDER_COUNTS),
+    "quarantine_reasons_daily": (sales.quarantine_reasons_daily,
+                                 sales_sql.QUARANTINE_REASONS_DAILY),
 }
 
 
