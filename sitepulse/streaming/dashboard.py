@@ -23,19 +23,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sitepulse.functions.timefmt import DAY_US, duration_us, interval_literal
+from sitepulse.functions.timefmt import DAY_US, duration_us, format_utc, interval_literal
 from sitepulse.operators import decode
-from sitepulse.operators.publish import change_record_value, result_key, site_result_value
+from sitepulse.operators.publish import result_key, site_result_value
 from sitepulse.operators.site_metrics import finish_metrics, metric_aggregates
 from sitepulse.sinks.batches import write_batch
-from sitepulse.sinks.kv import VersionedFileStore, entries
+from sitepulse.sinks.kv import RedisStore, VersionedFileStore, entries
 from sitepulse.sinks.textlog import write_log
-from sitepulse.functions.timefmt import format_utc
 
 RESULT_COLUMNS = ("window_start", "window_end", "site_id", "site_name", "order_ids",
                   "total_order_count", "sub_order_count", "total_quantity", "gmv", "date_times")
 
 
+def result_schema():
+    """Schema of the stored refresh results (the columns above plus ``refresh_id``)."""
+    from pyspark.sql import types as T
+    return T.StructType([
+        T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+        T.StructField("site_id", T.LongType()), T.StructField("site_name", T.StringType()),
+        T.StructField("order_ids", T.ArrayType(T.LongType())),
+        T.StructField("total_order_count", T.LongType()), T.StructField("sub_order_count", T.LongType()),
+        T.StructField("total_quantity", T.LongType()), T.StructField("gmv", T.DoubleType()),
+        T.StructField("date_times", T.ArrayType(T.StringType())),
+        T.StructField("refresh_id", T.LongType()),
+    ])
+
+
 def windowed_site_metrics(messages: DataFrame, time_col: str, width: str | int = DAY_US,
                           offset: str | int = 0, delay: str | int = "3 seconds",
                           with_date_times: bool = True) -> DataFrame:
@@ -45,7 +58,10 @@ def windowed_site_metrics(messages: DataFrame, time_col: str, width: str | int =
     its window has closed under the watermark.
     """
     width_us, offset_us = duration_us(width), duration_us(offset)
-    lines = decode.order_lines(messages, dedupe=False)
+    columns = decode.ORDER_LINE_COLUMNS
+    if time_col not in columns:
+        columns = (*columns, time_col)
+    lines = decode.order_lines(messages, dedupe=False, columns=columns)
     lines = lines.withWatermark(time_col, interval_literal(duration_us(delay)))
     lines = lines.withColumn("window", F.window(time_col, interval_literal(width_us),
                                                 interval_literal(width_us),
@@ -64,12 +80,12 @@ def windowed_site_metrics(messages: DataFrame, time_col: str, width: str | int =
 
 @dataclass
 class DashboardOutputs:
-    """Where a dashboard delivers: result updates, log lines, key-value entries, change feed."""
+    """Where a dashboard delivers: result updates, log lines, key-value entries, console."""
 
     updates: str
     log: str | None = None
-    kv: VersionedFileStore | None = None
-    changes: str | None = None
+    kv: VersionedFileStore | RedisStore | None = None
+    console: bool = False
 
 
 def deliver(outputs: DashboardOutputs):
@@ -78,7 +94,11 @@ def deliver(outputs: DashboardOutputs):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            write_batch(batch, outputs.updates, batch_id)
+            # The refresh number orders a group's results for downstream readers.
+            write_batch(batch.withColumn("refresh_id", F.lit(batch_id).cast("bigint")),
+                        outputs.updates, batch_id)
+            if outputs.console:
+                batch.select(site_result_value().alias("result")).show(truncate=False)
             if outputs.log:
                 refreshed_at = F.current_timestamp()
                 line = F.concat_ws(" ", format_utc(refreshed_at), site_result_value())
@@ -86,12 +106,6 @@ def deliver(outputs: DashboardOutputs):
             if outputs.kv:
                 outputs.kv.put(entries(batch, result_key(), site_result_value(),
                                        F.col("window_start")), batch_id)
-            if outputs.changes:
-                # Update mode emits a group only when it gained lines, so every
-                # row here carries a new line count for its site and day.
-                write_batch(batch.select("site_id", "window_start", "sub_order_count",
-                                         change_record_value().alias("payload")),
-                            outputs.changes, batch_id)
         finally:
             batch.unpersist()
 
