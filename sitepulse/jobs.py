@@ -59,10 +59,10 @@ def order_landing(spark: SparkSession, servers: str, topic: str, out: str) -> St
 
 
 def wall_clock_dashboard(spark: SparkSession, servers: str, topic: str,
-                         out: str) -> list[StreamingQuery]:
+                         out: str, audit: bool = True) -> list[StreamingQuery]:
     """Site metrics per UTC+8 day of the processing clock, refreshed and printed every second."""
     messages = topics.kafka_messages(spark, servers, topic).withColumn("clock", F.current_timestamp())
-    results = dashboard.wall_clock_results(messages, clock="clock")
+    results = dashboard.wall_clock_results(messages, clock="clock", audit=audit)
     outputs = dashboard.DashboardOutputs(updates=os.path.join(out, "updates"), console=True)
     return [
         dashboard.start_dashboard(results, outputs, os.path.join(out, "checkpoint"), refresh="1 second"),
@@ -73,7 +73,7 @@ def wall_clock_dashboard(spark: SparkSession, servers: str, topic: str,
 
 def event_time_dashboard(spark: SparkSession, servers: str, topic: str, out: str,
                          redis_host: str | None = None, redis_db: int = 0,
-                         change_records: bool = False) -> list[StreamingQuery]:
+                         change_records: bool = False, audit: bool = True) -> list[StreamingQuery]:
     """Site metrics per UTC day of event time under a 3-second watermark, every 5 seconds.
 
     Each refresh is logged with its time and stored per site in the key-value
@@ -86,7 +86,7 @@ def event_time_dashboard(spark: SparkSession, servers: str, topic: str, out: str
     outputs = dashboard.DashboardOutputs(updates=os.path.join(out, "updates"),
                                          log=os.path.join(out, "log"), kv=store)
     queries = [
-        dashboard.start_dashboard(dashboard.event_time_results(messages), outputs,
+        dashboard.start_dashboard(dashboard.event_time_results(messages, audit=audit), outputs,
                                   os.path.join(out, "checkpoint"), refresh="5 seconds"),
         dashboard.start_quarantine(messages, os.path.join(out, "quarantine"),
                                    os.path.join(out, "quarantine-checkpoint")),
@@ -152,6 +152,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--redis-host")
     parser.add_argument("--tables")
     parser.add_argument("--kind", default="aged-15-to-20")
+    parser.add_argument("--no-audit", action="store_true",
+                        help="leave the per-line event-time list out of dashboard results")
     args = parser.parse_args(argv)
     spark = build_session("sitepulse-" + args.job)
     if args.job == "students":
@@ -163,9 +165,10 @@ def main(argv: list[str] | None = None) -> None:
         "student-load": lambda: [student_load(spark, args.servers, args.topic, args.url, args.user,
                                               args.password, args.out)],
         "order-landing": lambda: [order_landing(spark, args.servers, args.topic, args.out)],
-        "wall-clock-dashboard": lambda: wall_clock_dashboard(spark, args.servers, args.topic, args.out),
+        "wall-clock-dashboard": lambda: wall_clock_dashboard(spark, args.servers, args.topic, args.out,
+                                                             audit=not args.no_audit),
         "event-time-dashboard": lambda: event_time_dashboard(spark, args.servers, args.topic, args.out,
-                                                             args.redis_host),
+                                                             args.redis_host, audit=not args.no_audit),
     }[args.job]()
     spark.streams.awaitAnyTermination()
     for query in started:

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sitepulse.functions.timefmt import DAY_US, duration_us, format_utc, interval_literal
@@ -37,7 +38,6 @@ RESULT_COLUMNS = ("window_start", "window_end", "site_id", "site_name", "order_i
 
 def result_schema():
     """Schema of the stored refresh results (the columns above plus ``refresh_id``)."""
-    from pyspark.sql import types as T
     return T.StructType([
         T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
         T.StructField("site_id", T.LongType()), T.StructField("site_name", T.StringType()),
@@ -94,17 +94,18 @@ def deliver(outputs: DashboardOutputs):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            audit = "date_times" in batch.columns
             # The refresh number orders a group's results for downstream readers.
             write_batch(batch.withColumn("refresh_id", F.lit(batch_id).cast("bigint")),
                         outputs.updates, batch_id)
             if outputs.console:
-                batch.select(site_result_value().alias("result")).show(truncate=False)
+                batch.select(site_result_value(audit).alias("result")).show(truncate=False)
             if outputs.log:
                 refreshed_at = F.current_timestamp()
-                line = F.concat_ws(" ", format_utc(refreshed_at), site_result_value())
+                line = F.concat_ws(" ", format_utc(refreshed_at), site_result_value(audit))
                 write_log(batch, line, outputs.log, batch_id)
             if outputs.kv:
-                outputs.kv.put(entries(batch, result_key(), site_result_value(),
+                outputs.kv.put(entries(batch, result_key(), site_result_value(audit),
                                        F.col("window_start")), batch_id)
         finally:
             batch.unpersist()
@@ -141,16 +142,22 @@ def start_quarantine(messages: DataFrame, root: str, checkpoint: str, fields: st
     return writer.start()
 
 
-def event_time_results(messages: DataFrame, delay: str = "3 seconds") -> DataFrame:
-    """The event-time dashboard's aggregation: UTC days of event time."""
-    return windowed_site_metrics(messages, "event_ts", DAY_US, 0, delay)
+def event_time_results(messages: DataFrame, delay: str = "3 seconds",
+                       audit: bool = True) -> DataFrame:
+    """The event-time dashboard's aggregation: UTC days of event time.
+
+    ``audit`` keeps the per-line list of event times in each result. That list
+    lives in the aggregation state and grows with every line of the day, so
+    busy deployments should turn it off.
+    """
+    return windowed_site_metrics(messages, "event_ts", DAY_US, 0, delay, with_date_times=audit)
 
 
 def wall_clock_results(messages: DataFrame, clock: str = "ingest_ts",
-                       offset: str = "16 hours") -> DataFrame:
+                       offset: str = "16 hours", audit: bool = True) -> DataFrame:
     """The wall-clock dashboard's aggregation: UTC+8 days of the processing clock.
 
     The clock only moves forward, so a zero-delay watermark on it drops
     nothing; it serves to free the state of days that have ended.
     """
-    return windowed_site_metrics(messages, clock, DAY_US, offset, delay=0)
+    return windowed_site_metrics(messages, clock, DAY_US, offset, delay=0, with_date_times=audit)
