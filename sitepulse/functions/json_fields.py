@@ -99,25 +99,11 @@ def convert_text(text: Column, sql_type: str) -> Column:
     raise ValueError(f"unsupported field type {sql_type}")
 
 
-def text_is_valid(text: Column, sql_type: str) -> Column:
-    """True when the text is absent or converts to the field's type."""
-    return text.isNull() | convert_text(text, sql_type).isNotNull()
-
-
 def decoded_fields(fields: Sequence[Field]) -> list[Column]:
     """Typed columns, one per field, named by the field's column name."""
     return [convert_text(F.col(text_column(f)), f.sql_type).alias(f.column) for f in fields]
 
 
-def all_fields_valid(fields: Sequence[Field]) -> Column:
-    """True when every present field converts to its type."""
-    cond = F.lit(True)
-    for f in fields:
-        if f.sql_type != "string":
-            cond = cond & text_is_valid(F.col(text_column(f)), f.sql_type)
-    return cond
-
-
 def compact_json(pairs: Sequence[tuple[str, Column]]) -> Column:
     """One JSON object with keys in the given order; null values are left out.
 

@@ -129,12 +129,6 @@ def approx_distinct_orders(lines: DataFrame, relative_error: float = 0.01,
 # ---------------------------------------------------------------------------
 # Partial results and their merge
 
-PARTIAL_COLUMNS = (
-    "site_id", "window_start", "window_end", "part_start", "first_arrival", "site_name",
-    "order_ids", "sub_order_count", "total_quantity", "gmv_exact",
-)
-
-
 def hourly_partials(lines: DataFrame, part: str | int = "1 hour",
                     width: str | int = DAY_US, offset: str | int = 0) -> DataFrame:
     """Partial metrics per site, day and hour, ready to be stored and merged.

@@ -12,8 +12,6 @@ from sitepulse.functions.bands import age_band
 from sitepulse.functions.json_fields import compact_json
 from sitepulse.operators.running import running_reduce, running_totals
 
-STUDENT_COLUMNS = ("seq", "id", "name", "age")
-
 
 def aged_between(students: DataFrame, low: int = 15, high: int = 20) -> DataFrame:
     """Students with low <= age <= high; a null age never matches."""
