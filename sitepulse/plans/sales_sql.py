@@ -47,7 +47,8 @@ def records_cte(table: str, fields: list[tuple[str, str, str]], required: list[s
     missing = " OR ".join(f"{c} IS NULL" for c in required)
     return f"""
 rec AS (
-  SELECT DISTINCT msg_partition, msg_offset, ingest_ts, payload FROM {table}
+  SELECT DISTINCT msg_partition, msg_offset, timezone('UTC', ingest_ts) AS ingest_ts, payload
+  FROM {table}
 ),
 obj AS (
   SELECT *, coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) END = 'OBJECT',
