@@ -20,6 +20,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Target size of post-shuffle partitions; AQE merges smaller ones. Start
+    # with shuffle partitions sized for the largest stage (about 1 per 128 MB
+    # of shuffle data) and let AQE coalesce.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     # Runtime switch to a broadcast join only once the small side has been
     # materialised and measured.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",

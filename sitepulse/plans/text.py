@@ -11,6 +11,7 @@ WORD_WINDOW = "5 seconds"
 
 
 def line_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per single-space token of each received line."""
     return words.line_tokens(read_text_lines(spark, base_dir))
 
 
