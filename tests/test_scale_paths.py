@@ -68,6 +68,20 @@ def test_all_open_ticks_laws(spark, sf0001):
     opened = ticks.join(filled.hint("merge"), "snapshot_at")
     assert opened.count() == ticks.count()
     assert opened.where("wm >= window_end").count() == 0
+    # ...and each group runs until the last tick or until the tick that closes it.
+    last_tick = marks.agg(F.max("snapshot_at")).first()[0]
+    after = spans.select(*group, F.col("hi")).join(
+        ticks.select(*group, "window_end").distinct(), group).select(
+        *group, "window_end", (F.col("hi") + F.expr("INTERVAL 5 SECONDS")).alias("next"))
+    all_ticks = (marks.select(F.col("snapshot_at").alias("t"), F.col("watermark").alias("m"))
+                 .withColumn("m", F.max("m").over(Window.orderBy("t").rowsBetween(
+                     Window.unboundedPreceding, 0))))
+    nxt = after.join(all_ticks.hint("merge"), all_ticks.t == after.next, "left").collect()
+    for r in nxt:
+        closed = r.m is not None and r.m >= r.window_end
+        never_more_arrivals = r.next > last_tick
+        # Watermarks move only at ticks with arrivals, so a group can only close at one.
+        assert closed or never_more_arrivals
     # Where a group's count changes, the row equals that tick's snapshot.
     keys = [*group, "snapshot_at"]
     changed = ticks.join(snaps.select(*keys).hint("merge"), keys, "left_semi")
