@@ -6,6 +6,7 @@ returns a DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,12 +69,20 @@ def order_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def land_orders(spark: SparkSession, base_dir: str, lines_path: str, quarantine_path: str) -> None:
-    """Write accepted lines and rejected records; reruns overwrite, never duplicate."""
-    records = decode.order_records(order_messages(spark, base_dir))
-    lines = decode.dedupe_records(records.where(F.col("reason").isNull())
-                                  .select(*decode.ORDER_LINE_COLUMNS))
-    lines.write.mode("overwrite").parquet(lines_path)
-    decode.quarantine(records).write.mode("overwrite").parquet(quarantine_path)
+    """Write accepted lines and rejected records; reruns overwrite, never duplicate.
+
+    Records are decoded once and kept (memory, spilling to disk) for the two
+    writes; a lost block is recomputed from the source.
+    """
+    records = decode.order_records(order_messages(spark, base_dir)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        lines = decode.dedupe_records(records.where(F.col("reason").isNull())
+                                      .select(*decode.ORDER_LINE_COLUMNS))
+        lines.write.mode("overwrite").parquet(lines_path)
+        decode.quarantine(records).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        records.unpersist()
 
 
 def site_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
