@@ -82,18 +82,49 @@ def finish_metrics(grouped: DataFrame, with_order_ids: bool = True,
     return out.select(*cols)
 
 
+# Buckets a site day's orders are split into before the final merge.
+ORDER_BUCKETS = 16
+
+
 def site_window_metrics(lines: DataFrame, time_col: str = "event_ts",
                         width: str | int = DAY_US, offset: str | int = 0,
-                        with_order_ids: bool = True, with_date_times: bool = False) -> DataFrame:
+                        with_order_ids: bool = True, with_date_times: bool = False,
+                        buckets: int = ORDER_BUCKETS) -> DataFrame:
     """Metrics per site and tumbling window of ``time_col``.
 
-    ``with_order_ids=False`` drops the id array and counts distinct orders
-    with a two-level aggregation that spreads even the busiest site over
-    many tasks; use it when the id list itself is not needed.
+    The aggregation runs in two steps so that a hot site day is not built by
+    one task: lines are first aggregated per (site, window, bucket of
+    order_id hash), which spreads the set building over ``buckets`` tasks and
+    yields disjoint order-id sets, then the bucket rows of each group are
+    merged. ``with_order_ids=False`` drops the id array and counts distinct
+    orders instead.
     """
     windowed = lines if "window_start" in lines.columns else add_window(lines, time_col, width, offset)
-    grouped = windowed.groupBy("window_start", "window_end", "site_id").agg(
-        *metric_aggregates(with_order_ids, with_date_times))
+    keys = ["window_start", "window_end", "site_id"]
+    salted = windowed.withColumn("_bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets)))
+    first = F.min(F.struct(arrival().alias("a"), F.col("site_name").alias("n")))
+    step1 = [first.alias("_first"), F.count(F.lit(1)).alias("_n"),
+             F.sum(F.col("quantity").cast("bigint")).alias("_q"), F.sum(line_gmv()).alias("_g")]
+    if with_order_ids:
+        step1.append(F.collect_set("order_id").alias("_ids"))
+    else:
+        step1.append(F.count_distinct("order_id").alias("_orders"))
+    if with_date_times:
+        step1.append(F.collect_list(F.struct(*[F.col(c) for c in ARRIVAL_ORDER],
+                                             date_time_text().alias("v"))).alias("_dt"))
+    per_bucket = salted.groupBy(*keys, "_bucket").agg(*step1)
+    step2 = [F.min("_first").getField("n").alias("site_name"),
+             F.sum("_n").alias("sub_order_count"), F.sum("_q").alias("total_quantity"),
+             F.sum("_g").alias("gmv_exact")]
+    if with_order_ids:
+        # Buckets hold disjoint orders, so concatenating them needs no deduplication.
+        step2.append(F.array_sort(F.flatten(F.collect_list("_ids"))).alias("order_ids"))
+    else:
+        step2.append(F.sum("_orders").alias("total_order_count"))
+    if with_date_times:
+        step2.append(F.transform(F.array_sort(F.flatten(F.collect_list("_dt"))),
+                                 lambda e: e.getField("v")).alias("date_times"))
+    grouped = per_bucket.groupBy(*keys).agg(*step2)
     return finish_metrics(grouped, with_order_ids, with_date_times)
 
 

@@ -16,11 +16,13 @@ def _exchanges(plan: str) -> list[str]:
     return re.findall(r"Exchange (\w+)", plan)
 
 
-def test_daily_metrics_shuffles_twice(spark, sf001):
+def test_daily_metrics_shuffles(spark, sf001):
     plan = _final_plan(sales.site_daily_metrics(spark, sf001))
     assert "SinglePartition" not in plan
-    # One exchange by record key (decode spread + deduplication), one by (window, site).
-    assert _exchanges(plan).count("hashpartitioning") == 2
+    # By record key (decode spread + deduplication), by (window, site, order
+    # bucket) to split hot site days, and by (window, site) for the merge.
+    assert _exchanges(plan).count("hashpartitioning") == 3
+    assert "_bucket" in plan
 
 
 def test_late_rule_never_funnels_lines_through_one_task(spark, sf001):
