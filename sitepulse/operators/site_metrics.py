@@ -133,12 +133,24 @@ def site_daily_metrics(lines: DataFrame, offset: str | int = 0) -> DataFrame:
     return site_window_metrics(lines, "event_ts", DAY_US, offset)
 
 
-def audit_trail(lines: DataFrame, width: str | int = DAY_US, offset: str | int = 0) -> DataFrame:
-    """Per site and day, every line's event time in arrival order."""
+def audit_trail(lines: DataFrame, width: str | int = DAY_US, offset: str | int = 0,
+                buckets: int = ORDER_BUCKETS) -> DataFrame:
+    """Per site and day, every line's event time in arrival order.
+
+    Entries are gathered per (site, day, bucket of the record key) first, so a
+    hot site day's list is assembled by many tasks, then merged and ordered.
+    """
     windowed = add_window(lines, "event_ts", width, offset)
-    return (windowed.groupBy("window_start", "window_end", "site_id")
-            .agg(in_arrival_order(date_time_text()).alias("date_times"),
-                 F.count(F.lit(1)).alias("sub_order_count")))
+    keys = ["window_start", "window_end", "site_id"]
+    salted = windowed.withColumn(
+        "_bucket", F.pmod(F.xxhash64("msg_partition", "msg_offset"), F.lit(buckets)))
+    entry = F.struct(*[F.col(c) for c in ARRIVAL_ORDER], date_time_text().alias("v"))
+    per_bucket = salted.groupBy(*keys, "_bucket").agg(
+        F.collect_list(entry).alias("_dt"), F.count(F.lit(1)).alias("_n"))
+    return per_bucket.groupBy(*keys).agg(
+        F.transform(F.array_sort(F.flatten(F.collect_list("_dt"))), lambda e: e.getField("v"))
+        .alias("date_times"),
+        F.sum("_n").alias("sub_order_count"))
 
 
 def approx_distinct_orders(lines: DataFrame, relative_error: float = 0.01,
