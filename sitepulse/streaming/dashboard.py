@@ -31,7 +31,7 @@ from sitepulse.operators.site_metrics import finish_metrics, metric_aggregates
 from sitepulse.sinks.batches import write_batch
 from sitepulse.sinks.kv import RedisStore, VersionedFileStore, entries
 from sitepulse.sinks.textlog import write_log
-from sitepulse.streaming.landing import distinct_records
+from sitepulse.streaming.landing import OffsetHighWater, land_batch
 
 RESULT_COLUMNS = ("window_start", "window_end", "site_id", "site_name", "order_ids",
                   "total_order_count", "sub_order_count", "total_quantity", "gmv", "date_times")
@@ -133,11 +133,12 @@ def start_dashboard(results: DataFrame, outputs: DashboardOutputs, checkpoint: s
 def start_quarantine(messages: DataFrame, root: str, checkpoint: str, fields: str = "orders",
                      available_now: bool = False) -> StreamingQuery:
     """Set rejected records aside, one folder per batch, each record once."""
-    unique = distinct_records(messages)
-    records = decode.order_records(unique) if fields == "orders" else decode.student_records(unique)
+    records = decode.order_records(messages) if fields == "orders" else decode.student_records(messages)
     rejected = decode.quarantine(records, dedupe=False)
+    marks = OffsetHighWater(checkpoint + "-offsets")
     writer = (rejected.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: write_batch(df, root, batch_id)))
+              .foreachBatch(lambda df, batch_id: land_batch(df, batch_id, marks, lambda rows, i:
+                                                             write_batch(rows, root, i))))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -65,3 +66,34 @@ def test_written_partitions_hold_one_age_each(spark, sf0001):
     assert back.count() == rows.count()
     folders = {d for d in os.listdir(path) if d.startswith("age=")}
     assert len(folders) == rows.select("age").distinct().count()
+
+
+def test_landing_keeps_lagging_partitions_and_drops_copies(spark):
+    from sitepulse.streaming import landing
+    root = tempfile.mkdtemp(prefix="lagging-")
+    src = os.path.join(root, "topic")
+    os.makedirs(src)
+    t0 = dt.datetime(2024, 1, 1)
+
+    def payload(i):  # made-up order line for the test
+        return json.dumps({"orderId": i, "price": 1.0, "quantity": 1, "siteId": 1,
+                           "timestamp": 1704067200000})
+
+    first = [(0, o, t0 + dt.timedelta(hours=10), payload(o)) for o in (1, 2, 3)]
+    first += [(1, o, t0, payload(10 + o)) for o in (1, 2)]
+    # Ten hours behind partition 0, plus a copy of a record from the first file.
+    second = [(1, 2, t0, payload(12)), (1, 3, t0 + dt.timedelta(seconds=1), payload(13))]
+    for i, rows in enumerate((first, second)):
+        path = os.path.join(root, f"stage-{i}")
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(path)
+        part = [f for f in os.listdir(path) if f.endswith(".parquet")][0]
+        target = os.path.join(src, f"batch-{i}.parquet")
+        shutil.copyfile(os.path.join(path, part), target)
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+    stream = file_messages(spark, os.path.join(src, "*.parquet"), max_files_per_trigger=1)
+    lines, rejects = os.path.join(root, "lines"), os.path.join(root, "rejects")
+    query = landing.start_order_landing(stream, lines, rejects, os.path.join(root, "checkpoint"),
+                                        available_now=True)
+    query.awaitTermination()
+    landed = sorted((r.msg_partition, r.msg_offset) for r in read_batches(spark, lines).collect())
+    assert landed == [(0, 1), (0, 2), (0, 3), (1, 1), (1, 2), (1, 3)]
