@@ -9,6 +9,5 @@ partition, offset and broker time) into typed tables and live metrics:
 * ``streaming`` runs the same logic as Structured Streaming jobs with
   checkpoints, watermarks and replay-safe sinks.
 * ``plans`` wires the operators into named queries over a folder of tables.
+* ``jobs`` runs the jobs end to end against live sources and sinks.
 """
-
-__all__ = ["config", "schemas"]
