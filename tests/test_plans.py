@@ -33,9 +33,11 @@ def test_late_rule_never_funnels_lines_through_one_task(spark, sf001):
         assert "Window" not in block.split("\n")[0]
     lines_side = plan.split("BroadcastExchange")[0]
     assert "SinglePartition" not in lines_side
-    # The stored lines are columnar: the branch listing window ends reads one column.
-    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
-    assert any(cols.count(",") == 0 for cols in scans)
+    # The stored lines are columnar: the boundary table reads only the arrival
+    # position and event time, not the other stored columns.
+    scans = [sorted(c.split("#")[0] for c in cols.split(","))
+             for cols in re.findall(r"FileScan parquet \[([^\]]*)\]", plan)]
+    assert sorted(["event_ts", "ingest_ts", "msg_offset", "msg_partition"]) in scans
 
 
 def test_running_count_window_is_keyed_by_block(spark, sf001):
