@@ -15,15 +15,20 @@ from sitepulse.llm.lines import drop_recurring_lines
 from sitepulse.llm.near_duplicates import group_near_duplicates
 from sitepulse.llm.packing import pack_documents
 from sitepulse.llm.quality import score_quality
-from sitepulse.llm.tables import read, stored
+from sitepulse.llm.tables import broadcast_if_small, read, stored
 from sitepulse.llm.tokens import tokenizer_file
 
 
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose doc_id is not in a stored table of ids."""
+    return docs.join(broadcast_if_small(ids, F.lit(8)), "doc_id", "left_anti").select(docs.columns)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     scored = score_quality(docs, read(spark, folder, "labels"))
     rejected = stored(scored.where("predicted = 0").select("doc_id").distinct(), "rejected")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, rejected)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,13 +44,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Keep the document with the least id of every group of near duplicates."""
     groups = group_near_duplicates(docs)
     copies = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, copies)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
     leaks = stored(find_items(docs, read(spark, folder, "benchmark")).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, leaks)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
