@@ -136,7 +136,9 @@ def calibrated_threshold(scored: DataFrame) -> float:
     blocked, allowed = sizes / sizes.sum(axis=1, keepdims=True)
     errors = np.concatenate([[0], np.cumsum(allowed)]) + 1 - np.concatenate([[0], np.cumsum(blocked)])
     best = int(np.argmin(errors))
-    return SCORE_STEP * (at[best] if best < len(at) else at[-1] + 1)
+    # Midway between the last bin below and the first above.
+    below, above = at[max(0, best - 1)] + 1, at[min(best, len(at) - 1)]
+    return SCORE_STEP * (below + above) / 2
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
