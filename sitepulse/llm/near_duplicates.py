@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.llm.components import components
-from sitepulse.llm.tables import per_slice, read, slices, stored
+from sitepulse.llm.tables import broadcast_if_small, per_slice, read, slices, stored
 from sitepulse.llm.words import find_words, mix, shingle_sets
 
 PERCENT, RING_PERCENT = 80, 60
@@ -36,8 +36,9 @@ MOST_FREQUENT = 1 << 20  # shingles whose frequency is broadcast
 PIVOTS, PIVOT_SHINGLES = 2048, 4 << 20  # bounds of the broadcast pivots
 MOST_DEMAND = 8
 VERIFY_COST = 16  # of a candidate, counted in prefix matches
+RARE_MATCHES = 0.05  # assumed for a shingle that is not frequent
 BLOCK_MEMBERS = 2000
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 2 << 20
 
 
 def needed_overlap(size: int, percent: int = PERCENT) -> int:
@@ -210,8 +211,8 @@ def prefix(shingles: np.ndarray, frequent) -> tuple[np.ndarray, int]:
     order = np.argsort(documents, kind="stable")
     least = len(shingles) - needed_overlap(len(shingles)) + 1
     demands = np.arange(1, min(MOST_DEMAND, len(shingles) - least + 1) + 1)
-    matches = np.cumsum(documents[order] - 1)[least - 1 + demands - 1]
-    demand = int(demands[np.argmin(matches * (1 + VERIFY_COST / demands) + demands)])
+    matches = np.cumsum(documents[order] - 1 + RARE_MATCHES)[least - 1 + demands - 1]
+    demand = int(demands[np.argmin(matches * (1 + VERIFY_COST / demands))])
     return shingles[order[:least + demand - 1]], demand
 
 
@@ -288,7 +289,8 @@ def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose whole sets are 0.8 or more alike."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     holders = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(wanted, "set_id", "left_semi")
-    whole = stored(docs.join(holders.select("doc_id"), "doc_id", "left_semi")
+    holders = stored(holders.select("doc_id"), "holders")
+    whole = stored(docs.join(broadcast_if_small(holders, F.lit(8)), "doc_id", "left_semi")
                    .mapInArrow(_sets_of, "doc_id long, set_id long, shingles binary")
                    .dropDuplicates(["set_id"]), "sets")
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 BLANKS = b"\x20\x09\x0a\x0b\x0c\x0d"
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 17
 
 WORD_KINDS = np.ones(256, np.uint8)
 WORD_KINDS[list(BLANKS)] = 0
