@@ -22,7 +22,6 @@ CORRUPT = "_corrupt_record"
 
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
     # Accept only standard JSON.
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -38,8 +37,25 @@ def text_schema(fields: Sequence[Field]) -> T.StructType:
 
 
 def parse_object(payload: Column, fields: Sequence[Field]) -> Column:
-    """Parse a payload into a struct of field texts (null struct for empty input)."""
-    return F.from_json(payload, text_schema(fields), _PARSE_OPTIONS)
+    """Parse a payload into a struct of field texts; a payload that is not one whole object is kept as corrupt.
+
+    The payload is read as the first of two elements of an array. The second
+    holds a hash of the payload, so text after the object shows as a wrong
+    number of elements or a missing hash.
+    """
+    end = F.xxhash64(payload).cast("string")
+    names = [f.json_name for f in fields]
+    pair = F.from_json(F.concat(F.lit("["), payload, F.lit(',{"_end":"'), end, F.lit('"}]')),
+                       T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in [*names, "_end"]])),
+                       _PARSE_OPTIONS)
+
+    def checked(pair: Column) -> Column:
+        first = F.get(pair, F.lit(0))
+        whole = (F.size(pair) == 2) & first.isNotNull() & (F.get(pair, F.lit(1))["_end"] == end)
+        return F.struct(*[F.when(whole, first[n]).alias(n) for n in names],
+                        F.when(F.coalesce(whole, F.lit(False)), None).otherwise(payload).alias(CORRUPT))
+
+    return F.get(F.transform(F.array(pair), checked), F.lit(0))
 
 
 def text_column(field: Field) -> str:
@@ -62,9 +78,8 @@ def with_field_texts(df: DataFrame, fields: Sequence[Field], payload: str = "pay
 def is_json_object(payload: Column) -> Column:
     """True when the payload is one complete JSON object and nothing else.
 
-    ``from_json`` flags broken text and non-object roots through the corrupt
-    column; empty input and text after a complete object are caught by
-    requiring the payload to end with the closing brace.
+    ``parse_object`` flags broken text, other roots and text after the object
+    through the corrupt column.
     """
     return payload.isNotNull() & F.col(CORRUPT).isNull() & payload.rlike(r"\}\s*$")
 

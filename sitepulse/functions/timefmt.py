@@ -8,6 +8,7 @@ boundary is exact to the microsecond.
 from __future__ import annotations
 
 import re
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -65,5 +66,6 @@ def tick_end(ts: Column, tick_us: int) -> Column:
 
 def format_utc(ts: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Format an instant as UTC wall-clock text, whatever the session time zone."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    seconds = F.unix_micros(ts).cast("decimal(18,0)") * F.lit(Decimal("0.000001"))
+    wall = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
     return F.date_format(wall, pattern)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sitepulse.sinks.console import print_rows as print_lines
 from sitepulse.config import build_session
 from sitepulse.operators import decode, students as student_ops
 from sitepulse.sinks.jdbc import ExactlyOnceAppender
@@ -157,7 +158,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session("sitepulse-" + args.job)
     if args.job == "students":
-        student_table_job(spark, args.tables, args.kind).show(truncate=False)
+        print_lines(student_table_job(spark, args.tables, args.kind))
         return
     started = {
         "word-count": lambda: [word_count(spark, args.host, args.port, args.out)],

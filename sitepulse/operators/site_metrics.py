@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from sitepulse.functions.timefmt import DAY_US, duration_us, format_utc, shift, window_start
 from sitepulse.schemas import ARRIVAL_ORDER, SITE_METRIC_COLUMNS
 
-# Exact decimal types for GMV: prices keep up to 8 decimals.
-PRICE_DECIMAL = "decimal(20,8)"
+# Exact decimal types for GMV: prices below 1e13 keep up to 14 decimals.
+PRICE_DECIMAL = "decimal(27,14)"
 QUANTITY_DECIMAL = "decimal(10,0)"
 
 
@@ -50,7 +50,7 @@ def date_time_text(col: str = "event_ts") -> Column:
 def in_arrival_order(value: Column) -> Column:
     """Aggregate: all values of the group as an array ordered by arrival."""
     entries = F.collect_list(F.struct(*[F.col(c) for c in ARRIVAL_ORDER], value.alias("v")))
-    return F.transform(F.array_sort(entries), lambda e: e.getField("v"))
+    return F.transform(F.sort_array(entries), lambda e: e.getField("v"))
 
 
 def metric_aggregates(with_order_ids: bool = True, with_date_times: bool = False) -> list[Column]:
@@ -62,7 +62,7 @@ def metric_aggregates(with_order_ids: bool = True, with_date_times: bool = False
         F.sum(line_gmv()).alias("gmv_exact"),
     ]
     if with_order_ids:
-        aggs.append(F.array_sort(F.collect_set("order_id")).alias("order_ids"))
+        aggs.append(F.sort_array(F.collect_set("order_id")).alias("order_ids"))
     else:
         aggs.append(F.count_distinct("order_id").alias("total_order_count"))
     if with_date_times:
@@ -118,11 +118,11 @@ def site_window_metrics(lines: DataFrame, time_col: str = "event_ts",
              F.sum("_g").alias("gmv_exact")]
     if with_order_ids:
         # Buckets hold disjoint orders, so concatenating them needs no deduplication.
-        step2.append(F.array_sort(F.flatten(F.collect_list("_ids"))).alias("order_ids"))
+        step2.append(F.sort_array(F.flatten(F.collect_list("_ids"))).alias("order_ids"))
     else:
         step2.append(F.sum("_orders").alias("total_order_count"))
     if with_date_times:
-        step2.append(F.transform(F.array_sort(F.flatten(F.collect_list("_dt"))),
+        step2.append(F.transform(F.sort_array(F.flatten(F.collect_list("_dt"))),
                                  lambda e: e.getField("v")).alias("date_times"))
     grouped = per_bucket.groupBy(*keys).agg(*step2)
     return finish_metrics(grouped, with_order_ids, with_date_times)
@@ -148,7 +148,7 @@ def audit_trail(lines: DataFrame, width: str | int = DAY_US, offset: str | int =
     per_bucket = salted.groupBy(*keys, "_bucket").agg(
         F.collect_list(entry).alias("_dt"), F.count(F.lit(1)).alias("_n"))
     return per_bucket.groupBy(*keys).agg(
-        F.transform(F.array_sort(F.flatten(F.collect_list("_dt"))), lambda e: e.getField("v"))
+        F.transform(F.sort_array(F.flatten(F.collect_list("_dt"))), lambda e: e.getField("v"))
         .alias("date_times"),
         F.sum("_n").alias("sub_order_count"))
 
@@ -184,7 +184,7 @@ def hourly_partials(lines: DataFrame, part: str | int = "1 hour",
     first = F.min(F.struct(arrival().alias("a"), F.col("site_name").alias("n")))
     grouped = windowed.groupBy("site_id", "window_start", "window_end", "part_start").agg(
         first.alias("_first"),
-        F.array_sort(F.collect_set("order_id")).alias("order_ids"),
+        F.sort_array(F.collect_set("order_id")).alias("order_ids"),
         F.count(F.lit(1)).alias("sub_order_count"),
         F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"),
         F.sum(line_gmv()).alias("gmv_exact"),
@@ -204,7 +204,7 @@ def merge_partials(partials: DataFrame) -> DataFrame:
     """
     merged = partials.groupBy("window_start", "window_end", "site_id").agg(
         F.min_by("site_name", "first_arrival").alias("site_name"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("order_ids")))).alias("order_ids"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("order_ids")))).alias("order_ids"),
         F.sum("sub_order_count").alias("sub_order_count"),
         F.sum("total_quantity").alias("total_quantity"),
         F.sum("gmv_exact").alias("gmv_exact"),

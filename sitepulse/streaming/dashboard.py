@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from sitepulse.sinks.console import print_rows as print_lines
 from sitepulse.functions.timefmt import DAY_US, duration_us, format_utc, interval_literal
 from sitepulse.operators import decode
 from sitepulse.operators.publish import result_key, site_result_value
@@ -100,7 +101,7 @@ def deliver(outputs: DashboardOutputs):
             write_batch(batch.withColumn("refresh_id", F.lit(batch_id).cast("bigint")),
                         outputs.updates, batch_id)
             if outputs.console:
-                batch.select(site_result_value(audit).alias("result")).show(truncate=False)
+                print_lines(batch.select(site_result_value(audit).alias("result")))
             if outputs.log:
                 refreshed_at = F.current_timestamp()
                 line = F.concat_ws(" ", format_utc(refreshed_at), site_result_value(audit))

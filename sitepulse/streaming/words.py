@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sitepulse.sinks.console import print_rows as print_lines
 from sitepulse.functions.text import split_single_spaces
 from sitepulse.functions.timefmt import duration_us, interval_literal
 from sitepulse.sinks.batches import write_batch
@@ -32,7 +33,7 @@ def start_word_count(lines: DataFrame, root: str, checkpoint: str, available_now
                      print_rows: bool = False, name: str | None = None) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         if print_rows:
-            batch.show(truncate=False)
+            print_lines(batch)
         write_batch(batch, root, batch_id)
 
     writer = (word_counts_stream(lines).writeStream.outputMode("update")

@@ -169,3 +169,37 @@ def test_records_landed_twice_count_once(spark):
     assert lines.count() == 2
     (row,) = site_metrics.site_daily_metrics(lines).collect()
     assert (row.sub_order_count, row.total_order_count, row.gmv) == (2, 1, 6.0)
+
+
+def test_text_after_the_object_is_rejected(spark):
+    from sitepulse.functions import json_fields
+    from sitepulse.schemas import STUDENT_FIELDS
+    payloads = ['{"id":1,"age":2}', ' {"id":1} ', '{"id":1,"age":2}}', '{"id":1}{"id":2}', '{"id":1} junk }',
+                '{"id":1},{"id":2}', '{"id":1}]', "null", "", "5", None]
+    rows = spark.createDataFrame([(p,) for p in payloads], "payload string")
+    parsed = json_fields.with_field_texts(rows, STUDENT_FIELDS)
+    found = {r[0]: r[1] for r in parsed.select("payload", json_fields.is_json_object(parsed["payload"])).collect()}
+    assert [p for p in payloads if found[p]] == payloads[:2]
+
+
+def test_every_row_is_printed(spark, tmp_path):
+    from sitepulse.sinks.console import print_rows
+    path = str(tmp_path / "lines")
+
+    def write(line):
+        with open(path, "a") as file:
+            file.write(line + "\n")
+
+    print_rows(spark.range(100), write)
+    with open(path) as file:
+        assert sorted(file.read().split()) == sorted(f"id={i}" for i in range(100))
+
+
+def test_utc_text_in_a_zone_with_a_repeated_hour(spark):
+    from sitepulse.functions.timefmt import format_utc
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.sql("select timestamp_seconds(1730615400) t")
+        assert row.select(format_utc(row["t"])).first()[0] == "2024-11-03 06:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
