@@ -6,7 +6,7 @@ started ``StreamingQuery`` objects; batch jobs return a DataFrame.
 
 Run one from the command line, for example::
 
-    spark-submit --py-files sitepulse.zip -m sitepulse.jobs word-count --host feed --port 9999
+    spark-submit --py-files sitepulse.zip sitepulse/jobs.py word-count --host feed --port 9999
 """
 
 from __future__ import annotations
