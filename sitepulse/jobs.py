@@ -46,7 +46,7 @@ def student_load(spark: SparkSession, servers: str, topic: str, url: str, user:
                  password: str, out: str, table: str = "t_student") -> StreamingQuery:
     """Insert every accepted student message into a relational table exactly once."""
     messages = topics.kafka_messages(spark, servers, topic)
-    target = ExactlyOnceAppender(url, table, landing.STUDENT_TABLE_COLUMNS,
+    target = ExactlyOnceAppender(url, table, landing.STUDENT_TABLE_SCHEMA,
                                  {"user": user, "password": password})
     return landing.start_student_load(messages, target, os.path.join(out, "quarantine"),
                                       os.path.join(out, "checkpoint"))

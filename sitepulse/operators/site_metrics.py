@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from sitepulse.functions.timefmt import DAY_US, duration_us, format_utc, shift, window_start
 from sitepulse.schemas import ARRIVAL_ORDER, SITE_METRIC_COLUMNS
 
-# Exact decimal types for GMV: prices below 1e13 keep up to 14 decimals.
+# Exact decimal types for GMV. Prices that do not fit (from 1e13 up, or with
+# more than 14 decimals) are summed as doubles beside them.
 PRICE_DECIMAL = "decimal(27,14)"
 QUANTITY_DECIMAL = "decimal(10,0)"
 
@@ -28,9 +29,18 @@ def arrival() -> Column:
     return F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
 
 
-def line_gmv(price: str = "price", quantity: str = "quantity") -> Column:
-    """Exact price x quantity of one line as a decimal."""
-    return F.col(price).cast(PRICE_DECIMAL) * F.col(quantity).cast(QUANTITY_DECIMAL)
+def gmv_sums(price: str = "price", quantity: str = "quantity") -> list[Column]:
+    """Aggregates of price x quantity: gmv_exact over prices that fit the decimal, gmv_rest over others."""
+    exact = F.col(price).try_cast(PRICE_DECIMAL)
+    fits = F.coalesce(exact.cast("double") == F.col(price), F.lit(False))
+    return [F.sum(F.when(fits, exact * F.col(quantity).cast(QUANTITY_DECIMAL))).alias("gmv_exact"),
+            F.sum(F.when(~fits, F.col(price) * F.col(quantity))).alias("gmv_rest")]
+
+
+def total_gmv(exact: Column, rest: Column) -> Column:
+    """The published GMV of both sums."""
+    exact = exact.cast("double")
+    return F.coalesce(exact + rest, exact, rest)
 
 
 def add_window(lines: DataFrame, time_col: str = "event_ts", width: str | int = DAY_US,
@@ -59,7 +69,7 @@ def metric_aggregates(with_order_ids: bool = True, with_date_times: bool = False
         F.min_by("site_name", arrival()).alias("site_name"),
         F.count(F.lit(1)).alias("sub_order_count"),
         F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"),
-        F.sum(line_gmv()).alias("gmv_exact"),
+        *gmv_sums(),
     ]
     if with_order_ids:
         aggs.append(F.sort_array(F.collect_set("order_id")).alias("order_ids"))
@@ -73,7 +83,7 @@ def metric_aggregates(with_order_ids: bool = True, with_date_times: bool = False
 def finish_metrics(grouped: DataFrame, with_order_ids: bool = True,
                    with_date_times: bool = False) -> DataFrame:
     """Turn aggregate buffers into the published columns and order."""
-    out = grouped.withColumn("gmv", F.col("gmv_exact").cast("double"))
+    out = grouped.withColumn("gmv", total_gmv(F.col("gmv_exact"), F.col("gmv_rest")))
     if with_order_ids:
         out = out.withColumn("total_order_count", F.size("order_ids").cast("bigint"))
     cols = [c for c in SITE_METRIC_COLUMNS if with_order_ids or c != "order_ids"]
@@ -104,7 +114,7 @@ def site_window_metrics(lines: DataFrame, time_col: str = "event_ts",
     salted = windowed.withColumn("_bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets)))
     first = F.min(F.struct(arrival().alias("a"), F.col("site_name").alias("n")))
     step1 = [first.alias("_first"), F.count(F.lit(1)).alias("_n"),
-             F.sum(F.col("quantity").cast("bigint")).alias("_q"), F.sum(line_gmv()).alias("_g")]
+             F.sum(F.col("quantity").cast("bigint")).alias("_q"), *gmv_sums()]
     if with_order_ids:
         step1.append(F.collect_set("order_id").alias("_ids"))
     else:
@@ -115,7 +125,7 @@ def site_window_metrics(lines: DataFrame, time_col: str = "event_ts",
     per_bucket = salted.groupBy(*keys, "_bucket").agg(*step1)
     step2 = [F.min("_first").getField("n").alias("site_name"),
              F.sum("_n").alias("sub_order_count"), F.sum("_q").alias("total_quantity"),
-             F.sum("_g").alias("gmv_exact")]
+             F.sum("gmv_exact").alias("gmv_exact"), F.sum("gmv_rest").alias("gmv_rest")]
     if with_order_ids:
         # Buckets hold disjoint orders, so concatenating them needs no deduplication.
         step2.append(F.sort_array(F.flatten(F.collect_list("_ids"))).alias("order_ids"))
@@ -187,12 +197,12 @@ def hourly_partials(lines: DataFrame, part: str | int = "1 hour",
         F.sort_array(F.collect_set("order_id")).alias("order_ids"),
         F.count(F.lit(1)).alias("sub_order_count"),
         F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"),
-        F.sum(line_gmv()).alias("gmv_exact"),
+        *gmv_sums(),
     )
     return grouped.select(
         "site_id", "window_start", "window_end", "part_start",
         F.col("_first.a").alias("first_arrival"), F.col("_first.n").alias("site_name"),
-        "order_ids", "sub_order_count", "total_quantity", "gmv_exact")
+        "order_ids", "sub_order_count", "total_quantity", "gmv_exact", "gmv_rest")
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:
@@ -208,5 +218,6 @@ def merge_partials(partials: DataFrame) -> DataFrame:
         F.sum("sub_order_count").alias("sub_order_count"),
         F.sum("total_quantity").alias("total_quantity"),
         F.sum("gmv_exact").alias("gmv_exact"),
+        F.sum("gmv_rest").alias("gmv_rest"),
     )
     return finish_metrics(merged)

@@ -167,7 +167,7 @@ def site_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """A JSON change record whenever an open site day's line count changes."""
     lines = stored_metric_lines(spark, base_dir)
     kept = lateness.kept_lines(lines, DAY_US, 0, WATERMARK_DELAY)
-    snaps = snapshots.refresh_snapshots(kept, "5 seconds")
+    snaps = snapshots.refresh_snapshots(kept, "5 seconds", with_order_ids=False)
     marks = snapshots.tick_watermarks(lines, "5 seconds", WATERMARK_DELAY)
     return snapshots.change_records(snaps, marks)
 

@@ -157,10 +157,10 @@ def event_time_results(messages: DataFrame, delay: str = "3 seconds",
 
 
 def wall_clock_results(messages: DataFrame, clock: str = "ingest_ts",
-                       offset: str = "16 hours", audit: bool = True) -> DataFrame:
+                       offset: str = "16 hours", audit: bool = True, delay: str = "1 day") -> DataFrame:
     """The wall-clock dashboard's aggregation: UTC+8 days of the processing clock.
 
-    The clock only moves forward, so a zero-delay watermark on it drops
-    nothing; it serves to free the state of days that have ended.
+    The watermark only serves to free the state of days that have ended.
+    ``delay`` is the longest time that one source's clock may lag behind another's.
     """
-    return windowed_site_metrics(messages, clock, DAY_US, offset, delay=0, with_date_times=audit)
+    return windowed_site_metrics(messages, clock, DAY_US, offset, delay, with_date_times=audit)

@@ -1,8 +1,8 @@
 """The word-count job: words per 5-second window of arrival time, on a stream of lines.
 
-The watermark on the arrival clock (zero delay, since lines arrive in clock
-order) lets Spark drop the state of finished windows. Results are emitted in
-update mode, so a window's count is refreshed as lines arrive; the newest
+The watermark on the arrival clock lets Spark drop the state of finished
+windows. Its delay is the longest time that one source may lag behind another;
+lines that lag further are not counted. Results are emitted in update mode, so a window's count is refreshed as lines arrive; the newest
 update of each (window, word) is its final count.
 """
 
@@ -19,7 +19,7 @@ from sitepulse.sinks.batches import write_batch
 
 
 def word_counts_stream(lines: DataFrame, width: str = "5 seconds", clock: str = "received_at",
-                       text_col: str = "line_text", delay: str = "0 seconds") -> DataFrame:
+                       text_col: str = "line_text", delay: str = "1 day") -> DataFrame:
     width_lit = interval_literal(duration_us(width))
     words = (lines.withWatermark(clock, delay)
              .select(F.window(clock, width_lit).alias("window"),
@@ -30,13 +30,14 @@ def word_counts_stream(lines: DataFrame, width: str = "5 seconds", clock: str =
 
 
 def start_word_count(lines: DataFrame, root: str, checkpoint: str, available_now: bool = False,
-                     print_rows: bool = False, name: str | None = None) -> StreamingQuery:
+                     print_rows: bool = False, name: str | None = None,
+                     delay: str = "1 day") -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         if print_rows:
             print_lines(batch)
         write_batch(batch, root, batch_id)
 
-    writer = (word_counts_stream(lines).writeStream.outputMode("update")
+    writer = (word_counts_stream(lines, delay=delay).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(handle))
     if name:
         writer = writer.queryName(name)
