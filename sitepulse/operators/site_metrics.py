@@ -163,18 +163,17 @@ def audit_trail(lines: DataFrame, width: str | int = DAY_US, offset: str | int =
         F.sum("_n").alias("sub_order_count"))
 
 
-def approx_distinct_orders(lines: DataFrame, relative_error: float = 0.01,
+def approx_distinct_orders(lines: DataFrame, sketch_size: int = 14,
                            width: str | int = DAY_US, offset: str | int = 0) -> DataFrame:
-    """Distinct orders per site and day estimated with HyperLogLog++.
+    """Distinct orders per site and day estimated with HyperLogLog sketches.
 
-    Each group keeps a fixed-size sketch (16K registers at 1 % relative
-    standard error), so memory does not grow with the number of orders; a 5 %
-    deviation is a five-sigma event, and small groups are counted almost
-    exactly by the sketch's linear-counting range.
+    Each group keeps a fixed-size sketch (2^14 registers: under 1 %
+    relative standard error), so memory does not grow with the number of orders; a
+    5 % deviation is a five-sigma event, and small groups are counted almost exactly.
     """
     windowed = add_window(lines, "event_ts", width, offset)
     return (windowed.groupBy("window_start", "window_end", "site_id")
-            .agg(F.approx_count_distinct("order_id", relative_error).cast("bigint")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("order_id", sketch_size))
                  .alias("approx_order_count"),
                  F.count(F.lit(1)).alias("sub_order_count")))
 

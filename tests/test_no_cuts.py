@@ -97,3 +97,18 @@ def test_word_count_keeps_lines_of_a_lagging_source(spark, tmp_path):
         words.start_word_count(stream, out, os.path.join(tmp_path, "checkpoint"), available_now=True).awaitTermination()
     counts = latest_per_key(read_batches(spark, out), ["window_start", "word"])
     assert counts.agg(F.sum("count")).first()[0] == 6
+
+
+def test_offset_marks_stay_few_and_survive_a_replay(spark, tmp_path):
+    root = str(tmp_path / "marks")
+    marks, landed = landing.OffsetHighWater(root), []
+
+    def land(batch_id, offsets, using):
+        rows = spark.createDataFrame([(0, o) for o in offsets], "msg_partition int, msg_offset bigint")
+        landing.land_batch(rows, batch_id, using, lambda df, _: landed.append(sorted(r.msg_offset for r in df.collect())))
+
+    for i in range(landing.KEPT_MARKS + 3):
+        land(i, [i, i + 1], marks)
+    assert len([f for f in os.listdir(root) if f.startswith("batch_id=")]) == landing.KEPT_MARKS
+    land(i, [i, i + 1], landing.OffsetHighWater(root))
+    assert landed == [[0, 1], *[[n + 1] for n in range(1, i + 1)], [i + 1]]
