@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,27 @@ def test_final_reduce_of_long_names(spark):
     assert (final.id, final.name, final.age) == (last.id, last.name, last.age)
 
 
+@pytest.mark.parametrize("largest", [40, 2**62])
+def test_reduce_in_blocks_equals_one_fold(spark, largest):
+    pick = random.Random(largest)
+    data = [(seq, pick.choice("aab"), pick.randint(-largest, largest), pick.choice(["x", "y", None]), pick.randint(1, 90))
+            for seq in range(600)] + [(600, "single", -3, None, 5)]
+    expected, state = {}, {}
+    for seq, band, student, name, age in data:
+        if band in state:
+            before = state[band]
+            total = before[0] + student
+            student = total // 2 if total >= 0 else -(-total // 2)
+            name, age = f"{before[1] or 'null'},{name or 'null'}", max(before[2], age)
+        state[band] = expected[seq, band] = (student, name, age)
+    rows = spark.createDataFrame(data, "seq bigint, band string, id bigint, name string, age int")
+    for block in (7, 150, 10_000):
+        got = running.running_reduce(rows, block_size=block).collect()
+        assert {(r.seq, r.band): (r.id, r.name, r.age) for r in got} == expected and len(got) == len(data)
+        final = running.running_reduce(rows, final_only=True, block_size=block).collect()
+        assert {r.band: (r.id, r.name, r.age) for r in final} == state
+
+
 def _table(path) -> ExactlyOnceAppender:
     return ExactlyOnceAppender(f"jdbc:derby:{path};create=true", "t_student", landing.STUDENT_TABLE_SCHEMA,
                                {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
