@@ -11,7 +11,10 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MOST_BROADCAST_ROWS = 500_000
 
 # Settings every job in this library expects; callers building their own
 # session should carry them over.
@@ -73,3 +76,23 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the checkpoint root for one run's outputs."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder below the checkpoint root and read it back.
+
+    The rows outlive any executor and are computed once. They are removed when
+    the application ends, since DataFrames built on them may be used until then.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    context = df.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_to_join(df: DataFrame, name: str) -> DataFrame:
+    """Store a table of a few numbers a row, to be broadcast in joins unless it has too many rows."""
+    table = stored(df, name)
+    return F.broadcast(table) if table.count() <= MOST_BROADCAST_ROWS else table

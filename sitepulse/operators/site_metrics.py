@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitepulse.config import stored_to_join
 from sitepulse.functions.timefmt import DAY_US, duration_us, format_utc, shift, window_start
 from sitepulse.schemas import ARRIVAL_ORDER, SITE_METRIC_COLUMNS
 
@@ -138,6 +139,12 @@ def site_window_metrics(lines: DataFrame, time_col: str = "event_ts",
     return finish_metrics(grouped, with_order_ids, with_date_times)
 
 
+def newest_window_lines(lines: DataFrame) -> DataFrame:
+    """The lines of each site's newest window."""
+    newest = lines.groupBy("site_id").agg(F.max("window_start").alias("window_start"))
+    return lines.join(stored_to_join(newest, "newest-windows"), ["site_id", "window_start"], "left_semi")
+
+
 def site_daily_metrics(lines: DataFrame, offset: str | int = 0) -> DataFrame:
     """Daily metrics over event-time calendar days (UTC unless offset)."""
     return site_window_metrics(lines, "event_ts", DAY_US, offset)

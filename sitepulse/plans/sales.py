@@ -10,7 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.config import scratch_path
+from sitepulse.config import stored
 from sitepulse.functions.timefmt import DAY_US
 from sitepulse.operators import decode, lateness, publish, site_metrics, snapshots
 from sitepulse.sources.tables import read_messages
@@ -48,9 +48,7 @@ def stored_metric_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     The stored table is columnar, so each branch scans only what it uses,
     and it survives the loss of an executor.
     """
-    path = scratch_path(spark, "order-lines")
-    metric_lines(spark, base_dir).write.parquet(path)
-    return spark.read.parquet(path)
+    return stored(metric_lines(spark, base_dir), "order-lines")
 
 
 def order_feed_landing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,9 +105,8 @@ def site_daily_distinct_orders_approx(spark: SparkSession, base_dir: str) -> Dat
 
 def site_metrics_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store hourly partials, then merge the stored partials into daily rows."""
-    partials_path = scratch_path(spark, "hourly-partials")
-    site_metrics.hourly_partials(metric_lines(spark, base_dir)).write.parquet(partials_path)
-    return site_metrics.merge_partials(spark.read.parquet(partials_path))
+    return site_metrics.merge_partials(
+        stored(site_metrics.hourly_partials(metric_lines(spark, base_dir)), "hourly-partials"))
 
 
 def site_daily_metrics_late_dropped(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,8 +156,8 @@ def site_metrics_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def site_metrics_kv_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final key-value entries: per site, its newest day's result as JSON."""
-    results = site_metrics.site_window_metrics(_kept_daily(spark, base_dir), with_date_times=True)
-    return publish.latest_per_site(results)
+    newest = site_metrics.newest_window_lines(_kept_daily(spark, base_dir))
+    return publish.site_entries(site_metrics.site_window_metrics(newest, with_date_times=True))
 
 
 def site_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
