@@ -24,7 +24,7 @@ from sitepulse.operators import decode, students as student_ops
 from sitepulse.sinks.jdbc import ExactlyOnceAppender
 from sitepulse.sinks.kv import RedisStore, VersionedFileStore
 from sitepulse.sources import topics
-from sitepulse.sources.tables import read_students
+from sitepulse.sources.tables import read_messages, read_students
 from sitepulse.streaming import change_feed, dashboard, landing, running_state, words
 
 
@@ -66,7 +66,8 @@ def wall_clock_dashboard(spark: SparkSession, servers: str, topic: str,
     results = dashboard.wall_clock_results(messages, clock="clock", audit=audit)
     outputs = dashboard.DashboardOutputs(updates=os.path.join(out, "updates"), console=True)
     return [
-        dashboard.start_dashboard(results, outputs, os.path.join(out, "checkpoint"), refresh="1 second"),
+        dashboard.start_dashboard(results, outputs, os.path.join(out, "checkpoint"), refresh="1 second",
+                                  complete=True),
         dashboard.start_quarantine(messages.drop("clock"), os.path.join(out, "quarantine"),
                                    os.path.join(out, "quarantine-checkpoint")),
     ]
@@ -141,7 +142,8 @@ def publish_orders(messages: DataFrame, servers: str, topic: str) -> None:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="sitepulse.jobs")
     parser.add_argument("job", choices=["word-count", "student-feed", "student-load", "order-landing",
-                                        "wall-clock-dashboard", "event-time-dashboard", "students"])
+                                        "wall-clock-dashboard", "event-time-dashboard", "students",
+                                        "publish-students", "publish-orders"])
     parser.add_argument("--host")
     parser.add_argument("--port", type=int)
     parser.add_argument("--servers")
@@ -160,6 +162,12 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "students":
         print_lines(student_table_job(spark, args.tables, args.kind))
         return
+    if args.job == "publish-students":
+        publish_students(spark, args.tables, args.servers, args.topic)
+        return
+    if args.job == "publish-orders":
+        publish_orders(read_messages(spark, args.tables, "order_messages"), args.servers, args.topic)
+        return
     started = {
         "word-count": lambda: [word_count(spark, args.host, args.port, args.out)],
         "student-feed": lambda: [student_feed(spark, args.servers, args.topic, args.out)],

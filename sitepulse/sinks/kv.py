@@ -12,6 +12,8 @@ checkpoint storage; its contents are the newest entry per key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,18 +54,23 @@ return 1
 
 
 class RedisStore:
-    """Write entries to Redis from the executors, newest version winning."""
+    """Write entries to Redis from the executors, newest version winning.
+
+    ``connect`` makes the client there; by default it is one of the ``redis`` package.
+    """
 
-    def __init__(self, host: str, port: int = 6379, db: int = 0):
-        self.host, self.port, self.db = host, port, db
+    def __init__(self, host: str, port: int = 6379, db: int = 0, connect: Callable | None = None):
+        self.host, self.port, self.db, self.connect = host, port, db, connect
 
     def put(self, batch_entries: DataFrame, batch_id: int) -> None:
-        host, port, db = self.host, self.port, self.db
+        host, port, db, connect = self.host, self.port, self.db, self.connect
 
         def write_partition(rows):
-            import redis  # resolved on the executors
-
-            client = redis.Redis(host=host, port=port, db=db)
+            if connect is None:
+                from redis import Redis  # resolved on the executors
+            else:
+                Redis = connect
+            client = Redis(host=host, port=port, db=db)
             cas = client.register_script(_CAS_SCRIPT)
             pipe = client.pipeline(transaction=False)
             for row in rows:

@@ -32,6 +32,7 @@ from sitepulse.operators.site_metrics import finish_metrics, metric_aggregates
 from sitepulse.sinks.batches import write_batch
 from sitepulse.sinks.kv import RedisStore, VersionedFileStore, entries
 from sitepulse.sinks.textlog import write_log
+from sitepulse.streaming.guards import start_complete
 from sitepulse.streaming.landing import OffsetHighWater, land_batch
 
 RESULT_COLUMNS = ("window_start", "window_end", "site_id", "site_name", "order_ids",
@@ -117,18 +118,19 @@ def deliver(outputs: DashboardOutputs):
 
 def start_dashboard(results: DataFrame, outputs: DashboardOutputs, checkpoint: str,
                     refresh: str | None = "5 seconds", available_now: bool = False,
-                    name: str | None = None) -> StreamingQuery:
-    """Run a streaming site-metrics query in update mode into the given outputs."""
-    writer = (results.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(deliver(outputs)))
+                    name: str | None = None, complete: bool = False) -> StreamingQuery:
+    """Run a streaming site-metrics query in update mode into the given outputs.
+
+    With ``complete`` the job fails once its watermark has dropped lines.
+    """
+    writer = results.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif refresh:
         writer = writer.trigger(processingTime=refresh)
-    return writer.start()
+    return start_complete(writer, deliver(outputs)) if complete else writer.foreachBatch(deliver(outputs)).start()
 
 
 def start_quarantine(messages: DataFrame, root: str, checkpoint: str, fields: str = "orders",
@@ -161,6 +163,7 @@ def wall_clock_results(messages: DataFrame, clock: str = "ingest_ts",
     """The wall-clock dashboard's aggregation: UTC+8 days of the processing clock.
 
     The watermark only serves to free the state of days that have ended.
-    ``delay`` is the longest time that one source's clock may lag behind another's.
+    ``delay`` is the longest time that one source's clock may lag behind another's;
+    start the job with ``complete`` to have it fail rather than lose a line.
     """
     return windowed_site_metrics(messages, clock, DAY_US, offset, delay, with_date_times=audit)

@@ -2,8 +2,9 @@
 
 The watermark on the arrival clock lets Spark drop the state of finished
 windows. Its delay is the longest time that one source may lag behind another;
-lines that lag further are not counted. Results are emitted in update mode, so a window's count is refreshed as lines arrive; the newest
-update of each (window, word) is its final count.
+the job fails if lines lag further. Results are emitted in update mode, so a
+window's count is refreshed as lines arrive; the newest update of each (window,
+word) is its final count.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from sitepulse.sinks.console import print_rows as print_lines
 from sitepulse.functions.text import split_single_spaces
 from sitepulse.functions.timefmt import duration_us, interval_literal
 from sitepulse.sinks.batches import write_batch
+from sitepulse.streaming.guards import start_complete
 
 
 def word_counts_stream(lines: DataFrame, width: str = "5 seconds", clock: str = "received_at",
@@ -38,9 +40,9 @@ def start_word_count(lines: DataFrame, root: str, checkpoint: str, available_now
         write_batch(batch, root, batch_id)
 
     writer = (word_counts_stream(lines, delay=delay).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(handle))
+              .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_complete(writer, handle)

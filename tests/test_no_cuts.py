@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.operators import lateness, running, site_metrics, snapshots
 from sitepulse.sinks.jdbc import ExactlyOnceAppender
-from sitepulse.streaming import landing, words
+from sitepulse.streaming import guards, landing, words
 
 DAY = dt.datetime(2024, 1, 1)
 LINES = ("msg_partition int, msg_offset bigint, ingest_ts timestamp, site_id bigint, site_name string, "
@@ -121,6 +121,18 @@ def test_word_count_keeps_lines_of_a_lagging_source(spark, tmp_path):
     assert counts.agg(F.sum("count")).first()[0] == 6
 
 
+def test_word_count_fails_rather_than_lose_a_line(spark, tmp_path):
+    source, schema = str(tmp_path / "lines"), "line_text string, received_at timestamp"
+    for minute in (5, 1):  # later than the delay allows
+        spark.createDataFrame([("a b", DAY + dt.timedelta(minutes=minute))], schema).coalesce(1).write.mode(
+            "append").parquet(source)
+        query = words.start_word_count(spark.readStream.schema(schema).parquet(source), str(tmp_path / "counts"),
+                                       str(tmp_path / "checkpoint"), available_now=True, delay="1 minute")
+        query.awaitTermination()
+    with pytest.raises(RuntimeError, match="rows came later"):
+        guards.fail_if_rows_dropped(query)
+
+
 def test_offset_marks_stay_few_and_survive_a_replay(spark, tmp_path):
     root = str(tmp_path / "marks")
     marks, landed = landing.OffsetHighWater(root), []
@@ -134,3 +146,11 @@ def test_offset_marks_stay_few_and_survive_a_replay(spark, tmp_path):
     assert len([f for f in os.listdir(root) if f.startswith("batch_id=")]) == landing.KEPT_MARKS
     land(i, [i, i + 1], landing.OffsetHighWater(root))
     assert landed == [[0, 1], *[[n + 1] for n in range(1, i + 1)], [i + 1]]
+
+
+def test_records_that_arrive_out_of_order_land_once(spark, tmp_path):
+    marks, landed = landing.OffsetHighWater(str(tmp_path / "marks")), []
+    for batch_id, offsets in enumerate([[5, 6, 9], [1, 2, 5], [2, 3, 7, 10], [1, 3, 10]]):
+        rows = spark.createDataFrame([(0, o) for o in offsets], "msg_partition int, msg_offset bigint")
+        landing.land_batch(rows, batch_id, marks, lambda df, _: landed.append(sorted(r.msg_offset for r in df.collect())))
+    assert landed == [[5, 6, 9], [1, 2], [3, 7, 10], []]
