@@ -172,6 +172,25 @@ def test_recurring_lines_go_and_copies_stay(spark):
         assert "archive" not in (row["text"] or "")
 
 
+def test_every_line_of_a_shared_footer_goes(spark):
+    rng = random.Random(8)
+    footer = "Printed by the town office\nAll rights are reserved\nThank you for reading"
+    plain = [text(rng, 36) for _ in range(30)]
+    held = f"{plain[0]}\n{footer}"
+    copies = [held] * 300 + [edited(rng, plain[0], 0.01) + "\n" + footer for _ in range(30)]
+    docs = documents(spark, [f"{p}\n{footer}" for p in plain] + copies)
+    for row in lines.drop_recurring_lines(docs).where("doc_id < 360").collect():
+        assert row["dropped_lines"] == 3 and "reading" not in row["text"]
+
+
+def test_lines_that_only_near_copies_share_stay(spark):
+    rng = random.Random(9)
+    letters = str.maketrans("0123456789", "abcdefghij")
+    source = text(rng, 240).translate(letters)
+    docs = documents(spark, [edited(rng, source, 0.01) for _ in range(40)])
+    assert {r["dropped_lines"] for r in lines.drop_recurring_lines(docs).collect()} == {0}
+
+
 def test_quality_is_learned(spark):
     rng = random.Random(7)
     good = [text(rng, rng.randint(20, 80)) for _ in range(300)]
