@@ -191,6 +191,16 @@ def test_lines_that_only_near_copies_share_stay(spark):
     assert {r["dropped_lines"] for r in lines.drop_recurring_lines(docs).collect()} == {0}
 
 
+def test_short_lines_with_a_common_opening_stay(spark):
+    rng = random.Random(10)
+    endings = [" ".join(rng.sample(WORDS, 4)) for _ in range(20)]
+    names = rng.sample(WORDS, 20)
+    docs = documents(spark, [f"{text(rng, 24)}\nI would like to {e}\nThis page was written by {n} for the town"
+                             for e, n in zip(endings, names, strict=True)])
+    for row in lines.drop_recurring_lines(docs).where("doc_id < 20").collect():
+        assert row["dropped_lines"] == 1 and endings[row["doc_id"]] in row["text"]
+
+
 def test_quality_is_learned(spark):
     rng = random.Random(7)
     good = [text(rng, rng.randint(20, 80)) for _ in range(300)]
