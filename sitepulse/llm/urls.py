@@ -15,18 +15,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from sitepulse.llm.tables import per_slice, read
-from sitepulse.llm.words import mix, text_bytes
+from sitepulse.llm.tables import broadcast_if_small, per_slice, read, stored
+from sitepulse.llm.words import text_bytes
 
 ORDER = 5
-SLOTS = 1 << 18  # per model; the size of what is collected and broadcast, whatever the input
+BASE = 257  # a digit for each byte, and 0 for places before the start
 WEIGHT = 2.0
 FOLDS = 5
 SCORE_STEP = 0.01
+RATIO_UNIT = float(1 << 32)
+# The labels that each model learns from: 2 for allowed, plus 1 for held out. The parts calibrate the threshold.
+MODELS = {"blocked": (0, 1), "allowed": (2, 3), "blocked_part": (0,), "allowed_part": (2,)}
 
 
 class Rule(NamedTuple):
@@ -60,76 +62,76 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fits)
 
 
-def _contexts(urls: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every character and order: the slots of its context and of context and character.
+def url_grams(part: pa.RecordBatch) -> pa.RecordBatch:
+    """A row for every character: itself and the five before it as one number, with its URL's other columns.
 
-    Returns (order, character) arrays and each URL's first place. A context that
-    would reach past the URL's start holds zeros there.
+    The number holds the characters as digits, the last one lowest, so its lowest
+    digits are the gram of a shorter context. Digits before the URL's start are 0.
     """
-    data, starts = text_bytes(urls)
-    place = np.arange(len(data)) - np.repeat(starts[:-1], np.diff(starts))
-    symbols = data.astype(np.uint64) + np.uint64(1)
-    context = np.zeros(len(data), np.uint64)
-    before, both = [], []
-    for order in range(ORDER + 1):
-        if order:
-            earlier = np.zeros(len(data), np.uint64)
-            earlier[order:] = symbols[:-order]
-            context = context * np.uint64(257) + np.where(place >= order, earlier, np.uint64(0))
-        seed = np.uint64(order + 1) << np.uint64(56)
-        before.append(mix(context + seed) % np.uint64(SLOTS))
-        both.append(mix(mix(context + seed) + symbols) % np.uint64(SLOTS))
-    return np.array(before, np.int64), np.array(both, np.int64), starts
+    data, starts = text_bytes(part.column("url"))
+    row = np.repeat(np.arange(part.num_rows), np.diff(starts))
+    place = np.arange(len(data)) - starts[row]
+    symbols = data.astype(np.int64) + 1
+    gram = symbols.copy()
+    for back in range(1, ORDER + 1):
+        gram[back:] += np.where(place[back:] >= back, symbols[:-back], 0) * BASE ** back
+    others = ["url_hash", "label", "n"]
+    return pa.RecordBatch.from_arrays([*(part.column(c).take(pa.array(row)) for c in others), pa.array(gram)],
+                                      [*others, "gram"])
+
+
+def count_grams(grams: DataFrame) -> DataFrame:
+    """How often each model has seen each gram; a row for every gram, seen or not."""
+    return grams.groupBy("gram").agg(*[
+        F.sum(F.when(F.col("label").isin(*labels), F.col("n")).otherwise(0)).alias(m) for m, labels in MODELS.items()])
 
 
-def count_characters(labelled: DataFrame) -> np.ndarray:
-    """Character counts of (url, allowed, fold) rows as an array [allowed, held out, slot].
+def gram_ratios(counts: DataFrame) -> DataFrame:
+    """Log-likelihood differences of every gram's last character, above 0 where the allowed URLs' model fits better.
 
-    Every task adds up its own rows; only sums by slot are shuffled and collected.
+    Each order's chances are joined to the next shorter context's. A context is
+    followed, and extended, by at most 256 characters, so no key has more rows.
     """
-    def count(batches):
-        total = np.zeros(4 * SLOTS, np.int64)
-        for batch in batches:
-            before, both, starts = _contexts(batch.column("url"))
-            table = (2 * batch.column("allowed").to_numpy(False) + batch.column("held").to_numpy(False)) * SLOTS
-            shift = np.repeat(table.astype(np.int64), np.diff(starts))
-            for slots in (before, both):
-                total += np.bincount((slots + shift).ravel(), minlength=4 * SLOTS)
-        slot = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total[slot])], ["slot", "n"])
-
-    sums = labelled.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    out, rows = np.zeros(4 * SLOTS), sums.toArrow()
-    out[rows["slot"].to_numpy()] = rows["n"].to_numpy()
-    return out.reshape(2, 2, SLOTS)
-
-
-def log_ratio(urls: pa.Array, blocked: np.ndarray, allowed: np.ndarray) -> np.ndarray:
-    """Log-likelihood difference per character, above 0 where the allowed URLs' model fits better."""
-    before, both, starts = _contexts(urls)
-    chance = [np.full(before.shape[1], 1 / 256) for _ in range(2)]
+    shorter = None
     for order in range(ORDER + 1):
-        for i, counts in enumerate((blocked, allowed)):
-            chance[i] = (counts[both[order]] + WEIGHT * chance[i]) / (counts[before[order]] + WEIGHT)
-    sums = np.concatenate([[0], np.cumsum(np.log(chance[1]) - np.log(chance[0]))])
-    return (sums[starts[1:]] - sums[starts[:-1]]) / np.maximum(1, np.diff(starts))
+        own = counts if order == ORDER else counts.groupBy((F.col("gram") % BASE ** (order + 1)).alias("gram")).agg(
+            *[F.sum(m).alias(m) for m in MODELS])
+        context = Window.partitionBy(F.expr(f"gram div {BASE}"))
+        own = own.select("gram", *MODELS, *[F.sum(m).over(context).alias(f"{m}_context") for m in MODELS])
+        if shorter is not None:
+            own = own.join(shorter, own["gram"] % BASE ** order == shorter["shorter"])
+        chances = [(F.col(m) + WEIGHT * (F.lit(1 / 256) if shorter is None else F.col(f"{m}_chance")))
+                   / (F.col(f"{m}_context") + WEIGHT) for m in MODELS]
+        shorter = own.select(F.col("gram").alias("shorter"),
+                             *[c.alias(f"{m}_chance") for m, c in zip(MODELS, chances, strict=True)])
 
+    def ratio(allowed, blocked):
+        # Whole numbers have the same sum in any order.
+        return F.round((F.log(f"{allowed}_chance") - F.log(f"{blocked}_chance")) * RATIO_UNIT).cast("long")
 
-def _with_score(urls: DataFrame, blocked: np.ndarray, allowed: np.ndarray) -> DataFrame:
-    models = urls.sparkSession.sparkContext.broadcast((blocked, allowed))
+    return shorter.select(F.col("shorter").alias("gram"), ratio("allowed", "blocked").alias("ratio"),
+                          ratio("allowed_part", "blocked_part").alias("part_ratio"))
 
-    def score(part: pa.RecordBatch) -> pa.RecordBatch:
-        return part.append_column("score", pa.array(log_ratio(part.column("url"), *models.value)))
 
-    return urls.mapInArrow(per_slice(score, "url"),
-                           T.StructType([*urls.schema, T.StructField("score", T.DoubleType())]))
+def score_urls(urls: DataFrame) -> DataFrame:
+    """url_hash, label, n and the mean ratios per character, by the whole models and by those without held-out URLs.
+
+    ``urls`` has distinct URLs with the same columns: url, url_hash, label and n.
+    """
+    grams = stored(urls.mapInArrow(per_slice(url_grams, "url"), "url_hash long, label int, n long, gram long"),
+                   "url-grams")
+    ratios = stored(gram_ratios(stored(count_grams(grams), "gram-counts")), "gram-ratios")
+    return (grams.join(broadcast_if_small(ratios, F.lit(24)), "gram").groupBy("url_hash", "label", "n")
+            .agg((F.sum("ratio") / F.count("*") / RATIO_UNIT).alias("score"),
+                 (F.sum("part_ratio") / F.count("*") / RATIO_UNIT).alias("part_score")))
 
 
 def calibrated_threshold(scored: DataFrame) -> float:
-    """The score that best balances the two errors on (allowed, score) rows; 0 without both kinds."""
-    bins = (scored.groupBy("allowed", F.floor(F.col("score") / SCORE_STEP).alias("bin")).count()).collect()
+    """The score that best balances the two errors on (allowed, score, n) rows; 0 without both kinds."""
+    bins = (scored.groupBy("allowed", F.floor(F.col("score") / SCORE_STEP).alias("bin"))
+            .agg(F.sum("n").alias("pages")).collect())
     at = sorted({r["bin"] for r in bins})
-    sizes = np.array([[sum(r["count"] for r in bins if r["bin"] == b and r["allowed"] == k) for b in at]
+    sizes = np.array([[sum(r["pages"] for r in bins if r["bin"] == b and r["allowed"] == k) for b in at]
                       for k in (0, 1)], float)
     if not at or not sizes.sum(axis=1).all():
         return 0.0
@@ -142,7 +144,7 @@ def calibrated_threshold(scored: DataFrame) -> float:
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """page_id, host, path, rule, verdict (allow or block) and, where no rule fits, the score.
+    """page_id, host, path, rule, verdict (allow or block) and score.
 
     The models learn from all URLs that a rule fits; a fifth of them, chosen by
     the URL, calibrates the threshold for models of the rest. Null and empty
@@ -150,21 +152,20 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     rows. Columns other than page_id and url are ignored.
     """
     host, path = host_and_path(F.col("url"))
-    judged = (pages.select("page_id", "url", host.alias("host"), path.alias("path"))
-              .withColumn("match", matching_rule(F.col("host"), F.col("path"), rules)))
-    labelled = judged.where("match is not null").select(
-        "url", (F.col("match.verdict") == "allow").cast("int").alias("allowed"),
-        (F.crc32("url") % FOLDS == 0).cast("int").alias("held"))
-    counts = count_characters(labelled)
-    held = _with_score(labelled.where("held = 1"), counts[0, 0], counts[1, 0])
-    threshold = calibrated_threshold(held)
-    blocked, allowed = counts.sum(axis=1)
-    open_cases = _with_score(judged.select("page_id", "url", "host", "path", "match.rule", "match.verdict"),
-                             blocked, allowed)
-    return open_cases.select(
-        "page_id", "host", "path", "rule",
-        F.coalesce("verdict", F.when(F.col("score") >= threshold, "allow").otherwise("block")).alias("verdict"),
-        "score")
+    label = (2 * (F.col("match.verdict") == "allow").cast("int") + (F.crc32("url") % FOLDS == 0).cast("int"))
+    urls = (pages.where("url is not null").groupBy("url").agg(F.count("*").alias("n"))
+            .withColumn("match", matching_rule(host, path, rules))
+            .select("url", F.xxhash64("url").alias("url_hash"), label.alias("label"), "n"))
+    scores = stored(score_urls(urls), "url-scores")
+    threshold = calibrated_threshold(scores.where("label % 2 = 1").select(
+        F.expr("label div 2").alias("allowed"), F.col("part_score").alias("score"), "n"))
+    judged = pages.select("page_id", host.alias("host"), path.alias("path"), F.xxhash64("url").alias("url_hash")).join(
+        broadcast_if_small(scores.select("url_hash", "score"), F.lit(16)), "url_hash", "left")
+    match, score = matching_rule(F.col("host"), F.col("path"), rules), F.coalesce("score", F.lit(0.0))
+    return judged.select(
+        "page_id", "host", "path", match["rule"].alias("rule"),
+        F.coalesce(match["verdict"], F.when(score >= threshold, "allow").otherwise("block")).alias("verdict"),
+        score.alias("score"))
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:

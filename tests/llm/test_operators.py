@@ -6,6 +6,7 @@ blank text, repeated rows, and columns whose names the operators use themselves.
 
 import gzip
 import hashlib
+import math
 import os
 import random
 from collections import Counter
@@ -226,6 +227,38 @@ def test_url_rules_and_models(spark):
     assert [rows[len(cases) + 200 + i]["verdict"] for i in (0, 1)] == ["allow", "block"]
 
 
+def test_url_scores_equal_exact_counts(spark):
+    rng = random.Random(11)
+    kinds = ("{}.org/{}", "{}.com/de/{}", "{}.net/{}")
+    found = ["http://" + rng.choice(kinds).format(*("".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=20))
+                                                    for _ in "ab")) for _ in range(900)]
+    seen = {"org": Counter(), "com": Counter()}
+
+    def contexts(url):
+        for i, letter in enumerate(url):
+            yield [("\0" * 5 + url[:i])[len(url[:i]) + 5 - k:] for k in range(6)], letter
+
+    for url in found:
+        counts = seen.get(url.split("/")[2].split(".")[1], Counter())
+        for before, letter in contexts(url):
+            counts.update(before)
+            counts.update((b, letter) for b in before)
+
+    def score(url):
+        total = 0
+        for before, letter in contexts(url):
+            for counts, sign in ((seen["org"], 1), (seen["com"], -1)):
+                chance = 1 / 256
+                for b in before:
+                    chance = (counts[b, letter] + urls.WEIGHT * chance) / (counts[b] + urls.WEIGHT)
+                total += sign * math.log(chance)
+        return total / len(url)
+
+    pages = spark.createDataFrame(list(enumerate(found)), "page_id long, url string")
+    for row in urls.judge_urls(pages, urls.WEB_RULES).collect():
+        assert row["score"] == pytest.approx(score(found[row["page_id"]]), abs=1e-6)
+
+
 def test_web_archives_round_trip(spark, tmp_path):
     warc.register(spark)
     html = ["<p>é</p>", "same", "same", None, "", "x" * 200_000]
