@@ -9,7 +9,7 @@ similarity of 0.8 or more. No link is missed:
 3. Large families of near copies are settled around pivots. Jaccard distance is
    a metric, so whatever links to a member of a pivot's family (0.8 or more like
    the pivot) is itself at least 0.6 like the pivot. Every document is compared
-   with the pivots in passing, the outer ring with the members in blocks, and
+   with the pivots in passing, the outer ring with the members block by block, and
    the members need no further search.
 4. All others meet by prefixes. A document whose prefix would bring many
    candidates takes a longer one and asks for as many more common shingles: two
@@ -37,7 +37,7 @@ PIVOTS, PIVOT_SHINGLES = 2048, 4 << 20  # bounds of the broadcast pivots
 MOST_DEMAND = 8
 VERIFY_COST = 16  # of a candidate, counted in prefix matches
 RARE_MATCHES = 0.05  # assumed for a shingle that is not frequent
-BLOCK_MEMBERS = 2000
+BLOCK_SETS = 2000
 SLICE_BYTES = 2 << 20
 
 
@@ -238,20 +238,38 @@ def search_rows(docs: DataFrame, frequent, pivots) -> DataFrame:
     return docs.mapInArrow(search, SEARCH)
 
 
+def dealt_blocks(near: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each pivot's members and its ring, both dealt into blocks of bounded size.
+
+    Every pair of a member block and a ring block is a group of its own, so a
+    block comes once for each block of the other side.
+    """
+    near = near.dropDuplicates(["pivot", "set_id"])
+    blocks = near.groupBy("pivot").agg(*[
+        F.ceil(F.count_if(side) / BLOCK_SETS).cast("int").alias(name)
+        for name, side in (("blocks", F.col("member")), ("ring_blocks", ~F.col("member")))])
+    near = near.join(F.broadcast(blocks.where("blocks > 0 and ring_blocks > 0")), "pivot")  # a row for each pivot
+
+    def dealt(n):
+        return F.pmod(F.xxhash64("set_id"), n).cast("int")
+
+    def every(n):
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    members = near.where("member").withColumn("block", dealt("blocks")).withColumn("ring_block", every("ring_blocks"))
+    ring = near.where("not member").withColumn("ring_block", dealt("ring_blocks")).withColumn("block", every("blocks"))
+    columns = ["pivot", "block", "ring_block", "set_id", "shingles"]
+    return members.select(columns), ring.select(columns)
+
+
 def ring_links(near: DataFrame) -> DataFrame:
     """Links between each pivot's ring and its members; one for each ring document and block is enough.
 
-    Members are linked to one another through the pivot. They are dealt into
-    blocks of bounded size, and the ring is compared with every block.
+    Members are linked to one another through the pivot.
     """
-    near = near.dropDuplicates(["pivot", "set_id"])
-    blocks = near.where("member").groupBy("pivot").agg(
-        F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"))
-    near = near.join(F.broadcast(blocks), "pivot")  # a row for each pivot
-    members = near.where("member").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
-    ring = near.where("not member").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    members, ring = dealt_blocks(near)
     # New names for the same columns, so that the two sides can be told apart.
-    ring = ring.select(*[F.col(c).alias(f"ring_{c}") for c in ("pivot", "block", "set_id", "shingles")])
+    ring = ring.select(*[F.col(c).alias(f"other_{c}") for c in ring.columns])
 
     def compare(members, ring):
         links = []
@@ -259,7 +277,7 @@ def ring_links(near: DataFrame) -> DataFrame:
             sets = [np.frombuffer(s, np.uint64) for s in members["shingles"].to_pylist()]
             sizes, ids = np.array([len(s) for s in sets]), members["set_id"].to_numpy()
             every, starts = np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)[:-1]])
-            for key, shingles in zip(ring["ring_set_id"].to_pylist(), ring["ring_shingles"].to_pylist(), strict=True):
+            for key, shingles in zip(ring["other_set_id"].to_pylist(), ring["other_shingles"].to_pylist(), strict=True):
                 own = np.frombuffer(shingles, np.uint64)
                 at = np.minimum(np.searchsorted(own, every), len(own) - 1)
                 common = np.add.reduceat((own[at] == every).astype(np.int64), starts)
@@ -268,8 +286,9 @@ def ring_links(near: DataFrame) -> DataFrame:
         a, b = zip(*links, strict=True) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return (members.select("pivot", "block", "set_id", "shingles").groupBy("pivot", "block")
-            .cogroup(ring.groupBy("ring_pivot", "ring_block")).applyInArrow(compare, "a long, b long"))
+    return (members.groupBy("pivot", "block", "ring_block")
+            .cogroup(ring.groupBy("other_pivot", "other_block", "other_ring_block"))
+            .applyInArrow(compare, "a long, b long"))
 
 
 def prefix_candidates(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -107,6 +108,20 @@ def test_near_duplicates_equal_brute_force(family_docs):
     assert found == {d: (len(s), group[d]) for d, s in sets.items()}
 
 
+def test_a_large_ring_is_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 50)
+    rng = np.random.default_rng(12)
+    pivot = np.sort(rng.integers(0, 2**63, 100, np.uint64))
+    # All members hold 90 of the pivot's 100 shingles. Half of the ring is 0.83 like them, the other half 0.6.
+    rows = [(1000 + i, 1, True, pivot[10:].tobytes()) for i in range(120)]
+    rows += [(i, 1, False, (pivot[25:] if i < 200 else pivot[:70]).tobytes()) for i in range(400)]
+    near = spark.createDataFrame(rows, "set_id long, pivot long, member boolean, shingles binary")
+    for side in near_duplicates.dealt_blocks(near):
+        assert max(r["count"] for r in side.groupBy("pivot", "block", "ring_block").count().collect()) < 100
+    linked = {r["a"] for r in near_duplicates.ring_links(near).collect()}
+    assert linked == set(range(200))
+
+
 @pytest.mark.parametrize("most_segments", [4096, 1])
 def test_repeated_passages_equal_brute_force(spark, monkeypatch, most_segments):
     monkeypatch.setattr(passages, "MOST_SEGMENTS", most_segments)
