@@ -11,10 +11,14 @@ similarity of 0.8 or more. No link is missed:
    the pivot) is itself at least 0.6 like the pivot. Every document is compared
    with the pivots in passing, the outer ring with the members block by block, and
    the members need no further search.
-4. All others meet by prefixes. A document whose prefix would bring many
-   candidates takes a longer one and asks for as many more common shingles: two
-   linked documents share at least as many prefix shingles as the smaller demand
-   of the two. Only pairs that meet it are verified on whole sets.
+4. All others meet by prefixes. Two linked documents share four ninths of the sum of
+   their sizes, so the smaller one is found by a prefix of little more than a ninth of
+   its shingles, the larger one by a fifth. Variants of one page that are too unlike to
+   link have enough text of their own to fill the shorter prefix, and never meet.
+   A document whose prefix would bring many candidates takes a longer one and asks
+   for as many more common shingles: two linked documents share at least as many
+   prefix shingles as the smaller demand of the two. Only pairs that meet it are
+   verified on whole sets.
 
 Sets and shingles are known by 64-bit hashes.
 """
@@ -46,6 +50,11 @@ def needed_overlap(size: int, percent: int = PERCENT) -> int:
     return -(-size * percent // 100)
 
 
+def shared_as_smaller(size: int) -> int:
+    """The least number of common shingles with a linked document that is no smaller."""
+    return -(-2 * size * PERCENT // (100 + PERCENT))
+
+
 def linked(common, size, other_size, percent: int = PERCENT):
     return 100 * common >= percent * (size + other_size - common)
 
@@ -201,22 +210,23 @@ def near_pivots(shingles: np.ndarray, pivots) -> list[tuple[int, bool]]:
     return [(int(ids[p]), bool(linked(common[p], len(shingles), sizes[p]))) for p in close]
 
 
-def prefix(shingles: np.ndarray, frequent) -> tuple[np.ndarray, int]:
-    """The shingles to search by, rare ones first, and how many of them a candidate must share.
+def prefix(shingles: np.ndarray, frequent) -> tuple[np.ndarray, int, int]:
+    """The shingles to search by, rare ones first; how many of them find larger documents; and how many must be shared.
 
     At most (matches in the prefix / demand) documents can meet a demand, so the
     demand with the least matches plus verifications is taken.
     """
     documents = _documents_with(shingles, frequent)
     order = np.argsort(documents, kind="stable")
-    least = len(shingles) - needed_overlap(len(shingles)) + 1
-    demands = np.arange(1, min(MOST_DEMAND, len(shingles) - least + 1) + 1)
-    matches = np.cumsum(documents[order] - 1 + RARE_MATCHES)[least - 1 + demands - 1]
+    size = len(shingles)
+    least, least_as_smaller = size - needed_overlap(size) + 1, size - shared_as_smaller(size) + 1
+    demands = np.arange(1, min(MOST_DEMAND, size - least + 1) + 1)
+    matches = np.cumsum(documents[order] - 1 + RARE_MATCHES)[least_as_smaller - 1 + demands - 1]
     demand = int(demands[np.argmin(matches * (1 + VERIFY_COST / demands))])
-    return shingles[order[:least + demand - 1]], demand
+    return shingles[order[:least + demand - 1]], least_as_smaller + demand - 1, demand
 
 
-SEARCH = "set_id long, size int, pivot long, member boolean, shingles binary, demand int, prefix array<long>"
+SEARCH = "set_id long, size int, pivot long, member boolean, shingles binary, demand int, short int, prefix array<long>"
 
 
 def search_rows(docs: DataFrame, frequent, pivots) -> DataFrame:
@@ -226,14 +236,15 @@ def search_rows(docs: DataFrame, frequent, pivots) -> DataFrame:
             rows = []
             for _, key, shingles in found:
                 near = near_pivots(shingles, pivots.value)
-                rows += [(key, len(shingles), pivot, member, shingles.tobytes(), None, None) for pivot, member in near]
+                rows += [(key, len(shingles), pivot, member, shingles.tobytes(), None, None, None) for pivot, member in near]
                 if not any(member for _, member in near):
-                    chosen, demand = prefix(shingles, frequent.value)
-                    rows.append((key, len(shingles), None, None, None, demand, chosen.view(np.int64)))
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.binary(), pa.int32(), pa.list_(pa.int64()))
+                    chosen, short, demand = prefix(shingles, frequent.value)
+                    rows.append((key, len(shingles), None, None, None, demand, short, chosen.view(np.int64)))
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.binary(), pa.int32(), pa.int32(),
+                     pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
-                ["set_id", "size", "pivot", "member", "shingles", "demand", "prefix"])
+                ["set_id", "size", "pivot", "member", "shingles", "demand", "short", "prefix"])
 
     return docs.mapInArrow(search, SEARCH)
 
@@ -292,14 +303,15 @@ def ring_links(near: DataFrame) -> DataFrame:
 
 
 def prefix_candidates(rows: DataFrame) -> DataFrame:
-    """Pairs of sets whose prefixes share at least the smaller of their demands."""
-    one = (rows.select(F.explode("prefix").alias("shingle"), "set_id", "size", "demand").repartition("shingle")
-           .dropDuplicates(["shingle", "set_id"]))
-    other = one.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("set_id", "size", "demand")])
-    close = ((F.col("set_id") < F.col("other_set_id"))
-             & (100 * F.least("size", "other_size") >= PERCENT * F.greatest("size", "other_size")))
-    return (one.join(other, "shingle").where(close)
-            .groupBy(F.col("set_id").alias("a"), F.col("other_set_id").alias("b"))
+    """Pairs of sets whose prefixes, the smaller set's short one, share at least the smaller of their demands."""
+    larger = (rows.select(F.posexplode("prefix").alias("place", "shingle"), "set_id", "size", "demand", "short")
+              .repartition("shingle").dropDuplicates(["shingle", "set_id"]))
+    smaller = larger.where("place < short").select(
+        "shingle", *[F.col(c).alias(f"other_{c}") for c in ("set_id", "size", "demand")])
+    close = ((F.struct("other_size", "other_set_id") < F.struct("size", "set_id"))
+             & (100 * F.col("other_size") >= PERCENT * F.col("size")))
+    return (larger.join(smaller, "shingle").where(close)
+            .groupBy(F.col("other_set_id").alias("a"), F.col("set_id").alias("b"))
             .agg(F.count("*").alias("common"), F.min(F.least("demand", "other_demand")).alias("demand"))
             .where("common >= demand").select("a", "b"))
 

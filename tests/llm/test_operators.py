@@ -92,6 +92,19 @@ def test_packing_places_every_token_once(spark, spec):
     assert len(sequences) <= 1.05 * sum(p["length"] for p in pieces) / 64 + 1
 
 
+def test_variants_of_one_page_do_not_meet(spark):
+    """Pages that share seven tenths of their shingles are no candidates, however many there are."""
+    rng = random.Random(12)
+    page = text(rng, 300)
+    docs = spark.createDataFrame([(i, f"{page}\n{text(rng, 60)}") for i in range(200)], "doc_id long, text string")
+    context = spark.sparkContext
+    frequent = context.broadcast(near_duplicates.frequent_shingles(docs))
+    pivots = context.broadcast(near_duplicates.choose_pivots(docs, frequent))
+    rows = near_duplicates.search_rows(docs, frequent, pivots).where("pivot is null")
+    assert rows.count() > 190
+    assert near_duplicates.prefix_candidates(rows).count() < 200
+
+
 def test_near_duplicates_equal_brute_force(family_docs):
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"])
              for r in near_duplicates.group_near_duplicates(family_docs).collect()}
