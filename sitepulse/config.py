@@ -92,7 +92,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stored_to_join(df: DataFrame, name: str) -> DataFrame:
-    """Store a table of a few numbers a row, to be broadcast in joins unless it has too many rows."""
-    table = stored(df, name)
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """A stored table of a few numbers a row, to be broadcast in joins unless it has too many rows."""
     return F.broadcast(table) if table.count() <= MOST_BROADCAST_ROWS else table
+
+
+def stored_to_join(df: DataFrame, name: str) -> DataFrame:
+    """Store a table for ``broadcast_if_few``."""
+    return broadcast_if_few(stored(df, name))

@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from sitepulse.schemas import Field
 
 CORRUPT = "_corrupt_record"
+# Milliseconds since 1970 that a timestamp can hold, less two days for the windows around it.
+MOST_EPOCH_MS = 2**63 // 1000 - 2 * 86_400_000
 
 
 _PARSE_OPTIONS = {
@@ -103,6 +105,9 @@ def convert_text(text: Column, sql_type: str) -> Column:
     if sql_type in ("bigint", "int"):
         plain = _char_between(first, "-") & last.between("0", "9")
         return F.when(plain, text.try_cast(sql_type))
+    if sql_type == "epoch_ms":
+        value = convert_text(text, "bigint")
+        return F.when(value.between(-MOST_EPOCH_MS, MOST_EPOCH_MS), value)
     if sql_type == "double":
         plain = (_char_between(first, "-.") & _char_between(last, ".")
                  & ~text.contains("x") & ~text.contains("X"))
@@ -119,10 +124,31 @@ def decoded_fields(fields: Sequence[Field]) -> list[Column]:
     return [convert_text(F.col(text_column(f)), f.sql_type).alias(f.column) for f in fields]
 
 
-def compact_json(pairs: Sequence[tuple[str, Column]]) -> Column:
+def plain_decimal(number: Column) -> Column:
+    """The text of a double in digits alone, where its usual text has an exponent (1.5E7, 1.0E-4)."""
+    text = number.cast("string")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_replace(text, "^-|E.*$", ""), r"\.0$|\.", "")
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    padded = F.rpad(digits, F.greatest(F.length(digits), exponent + 2), F.lit("0"))
+    large = F.concat(F.substring(padded, F.lit(1), exponent + 1), F.lit("."),
+                     F.substring(padded, exponent + 2, F.length(padded)))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    return F.when(text.contains("E"), F.concat(sign, F.when(exponent >= 0, large).otherwise(small))).otherwise(text)
+
+
+def compact_json(pairs: Sequence[tuple[str, Column]], plain: Sequence[str] = ()) -> Column:
     """One JSON object with keys in the given order; null values are left out.
 
     Strings are written with only quote, backslash and control characters
-    escaped; doubles use the shortest text that reads back to the same value.
+    escaped; doubles use the shortest text that reads back to the same value,
+    those named in ``plain`` without an exponent.
     """
-    return F.to_json(F.struct(*[col.alias(name) for name, col in pairs]))
+    value = F.to_json(F.struct(*[col.alias(name) for name, col in pairs]))
+    for name, col in pairs:
+        if name in plain:
+            # A quote inside a string is escaped, so this text is found at the key alone.
+            key, text = F.lit(f'"{name}":'), col.cast("string")
+            value = F.when(text.contains("E"), F.replace(value, F.concat(key, text), F.concat(key, plain_decimal(col)))
+                           ).otherwise(value)
+    return value

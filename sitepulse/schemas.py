@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 class Field:
     json_name: str
     column: str
-    sql_type: str  # one of: bigint, int, double, boolean, string
+    sql_type: str  # one of: bigint, int, double, boolean, string, epoch_ms
 
 
 # Fields of one order line ("sub-order") as the order producer writes them,
@@ -33,7 +33,7 @@ ORDER_FIELDS: tuple[Field, ...] = (
     Field("siteId", "site_id", "bigint"),
     Field("siteName", "site_name", "string"),
     Field("subOrderId", "sub_order_id", "bigint"),
-    Field("timestamp", "event_ms", "bigint"),
+    Field("timestamp", "event_ms", "epoch_ms"),
     Field("userId", "user_id", "bigint"),
     Field("warehouseId", "warehouse_id", "bigint"),
 )

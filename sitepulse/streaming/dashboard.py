@@ -33,7 +33,7 @@ from sitepulse.sinks.batches import write_batch
 from sitepulse.sinks.kv import RedisStore, VersionedFileStore, entries
 from sitepulse.sinks.textlog import write_log
 from sitepulse.streaming.guards import start_complete
-from sitepulse.streaming.landing import OffsetHighWater, land_batch
+from sitepulse.streaming.landing import LandedOffsets, land_batch
 
 RESULT_COLUMNS = ("window_start", "window_end", "site_id", "site_name", "order_ids",
                   "total_order_count", "sub_order_count", "total_quantity", "gmv", "date_times")
@@ -138,7 +138,7 @@ def start_quarantine(messages: DataFrame, root: str, checkpoint: str, fields: st
     """Set rejected records aside, one folder per batch, each record once."""
     records = decode.order_records(messages) if fields == "orders" else decode.student_records(messages)
     rejected = decode.quarantine(records, dedupe=False)
-    marks = OffsetHighWater(checkpoint + "-offsets")
+    marks = LandedOffsets(checkpoint + "-offsets")
     writer = (rejected.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: land_batch(df, batch_id, marks, lambda rows, i:
                                                              write_batch(rows, root, i))))

@@ -135,7 +135,7 @@ def test_word_count_fails_rather_than_lose_a_line(spark, tmp_path):
 
 def test_offset_marks_stay_few_and_survive_a_replay(spark, tmp_path):
     root = str(tmp_path / "marks")
-    marks, landed = landing.OffsetHighWater(root), []
+    marks, landed = landing.LandedOffsets(root), []
 
     def land(batch_id, offsets, using):
         rows = spark.createDataFrame([(0, o) for o in offsets], "msg_partition int, msg_offset bigint")
@@ -144,12 +144,12 @@ def test_offset_marks_stay_few_and_survive_a_replay(spark, tmp_path):
     for i in range(landing.KEPT_MARKS + 3):
         land(i, [i, i + 1], marks)
     assert len([f for f in os.listdir(root) if f.startswith("batch_id=")]) == landing.KEPT_MARKS
-    land(i, [i, i + 1], landing.OffsetHighWater(root))
+    land(i, [i, i + 1], landing.LandedOffsets(root))
     assert landed == [[0, 1], *[[n + 1] for n in range(1, i + 1)], [i + 1]]
 
 
 def test_records_that_arrive_out_of_order_land_once(spark, tmp_path):
-    marks, landed = landing.OffsetHighWater(str(tmp_path / "marks")), []
+    marks, landed = landing.LandedOffsets(str(tmp_path / "marks")), []
     for batch_id, offsets in enumerate([[5, 6, 9], [1, 2, 5], [2, 3, 7, 10], [1, 3, 10]]):
         rows = spark.createDataFrame([(0, o) for o in offsets], "msg_partition int, msg_offset bigint")
         landing.land_batch(rows, batch_id, marks, lambda df, _: landed.append(sorted(r.msg_offset for r in df.collect())))

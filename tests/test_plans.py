@@ -36,7 +36,7 @@ def test_late_rule_never_funnels_lines_through_one_task(spark, sf001):
     lines_side = plan.split("BroadcastExchange")[0]
     assert "SinglePartition" not in lines_side
     lines = sales.stored_metric_lines(spark, sf001)
-    plan = _final_plan(lateness.closing_arrivals(lines, DAY_US, 0, 3 * SECOND_US))
+    plan = _final_plan(lateness.closing_arrivals(lateness.boundary_marks(lines, DAY_US, 0, 3 * SECOND_US)))
     # The stored lines are columnar: the boundary table reads only the arrival
     # position and event time, not the other stored columns.
     scans = [sorted(c.split("#")[0] for c in cols.split(","))
