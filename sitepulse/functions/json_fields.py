@@ -77,6 +77,32 @@ def with_field_texts(df: DataFrame, fields: Sequence[Field], payload: str = "pay
                          F.col(CORRUPT))
 
 
+def with_any_case_texts(df: DataFrame, fields: Sequence[Field], payload: str = "payload") -> DataFrame:
+    """Like ``with_field_texts`` for payloads that are whole objects, with field names in any ASCII letter case.
+
+    A value under the exact name comes first. ``ambiguous`` tells whether a field
+    has no such value but several under other spellings.
+    """
+    capitals, small = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    values = F.map_entries(F.from_json(payload, T.MapType(T.StringType(), T.StringType()), _PARSE_OPTIONS))
+    parsed = df.select(*df.columns, F.inline(F.array(F.struct(values.alias("_values")))))
+
+    def under(name: str, exact: bool) -> Column:
+        def fits(entry: Column) -> Column:
+            key = entry["key"]
+            same = key == name if exact else (F.translate(key, capitals, small) == name.lower()) & (key != name)
+            return same & entry["value"].isNotNull()
+        return F.filter("_values", fits)
+
+    texts, ambiguous = [], F.lit(False)
+    for f in fields:
+        exact, others = under(f.json_name, True), under(f.json_name, False)
+        texts.append(F.coalesce(F.get(exact, F.size(exact) - 1)["value"], F.get(others, F.lit(0))["value"])
+                     .alias(text_column(f)))
+        ambiguous = ambiguous | ((F.size(exact) == 0) & (F.size(others) > 1))
+    return parsed.select(*df.columns, *texts, F.lit(None).cast("string").alias(CORRUPT), ambiguous.alias("ambiguous"))
+
+
 def is_json_object(payload: Column) -> Column:
     """True when the payload is one complete JSON object and nothing else.
 

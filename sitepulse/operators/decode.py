@@ -29,7 +29,12 @@ def classify_records(messages: DataFrame, fields: Sequence[Field],
     are evaluated once per record, inside a generator, so the checks and
     filters built on them only reference plain columns.
     """
-    texts = J.with_field_texts(messages, fields)
+    return classify_texts(J.with_field_texts(messages, fields), messages.columns, fields, required)
+
+
+def classify_texts(texts: DataFrame, columns: Sequence[str], fields: Sequence[Field],
+                   required: Sequence[str]) -> DataFrame:
+    """The typed fields and reasons of records whose field texts have been read, with ``columns`` of theirs."""
     typed = texts.select(*texts.columns, F.inline(F.array(F.struct(*J.decoded_fields(fields)))))
     bad = F.lit(False)
     for f in fields:
@@ -40,7 +45,7 @@ def classify_records(messages: DataFrame, fields: Sequence[Field],
     missing = F.lit(False)
     for name in required:
         missing = missing | F.col(name).isNull()
-    out = typed.select(*messages.columns, *[f.column for f in fields],
+    out = typed.select(*columns, *[f.column for f in fields],
                        decode_error.alias("decode_error"))
     reason = F.coalesce(F.col("decode_error"), F.when(missing, F.lit(MISSING_FIELD)))
     return out.withColumn("reason", reason)
@@ -100,6 +105,14 @@ def order_quarantine(messages: DataFrame) -> DataFrame:
     return quarantine(order_records(messages))
 
 
+def recovered_orders(messages: DataFrame) -> DataFrame:
+    """Order lines from rejected records that lack a field only because its name has other letter case."""
+    rejected = order_quarantine(messages).where(F.col("reason") == MISSING_FIELD).drop("reason")
+    texts = J.with_any_case_texts(rejected, ORDER_FIELDS)
+    read = classify_texts(texts, [*rejected.columns, "ambiguous"], ORDER_FIELDS, ORDER_REQUIRED)
+    return _with_event_time(read).where("reason is null and not ambiguous").select(*ORDER_LINE_COLUMNS)
+
+
 def student_records(messages: DataFrame) -> DataFrame:
     """Student-topic records with typed id, name, age and reason."""
     return classify_records(messages, STUDENT_FIELDS, STUDENT_REQUIRED)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from sitepulse.config import stored
 from sitepulse.functions.timefmt import DAY_US
-from sitepulse.operators import decode, lateness, publish, site_metrics, snapshots
+from sitepulse.operators import decode, lateness, publish, sales_reports, site_metrics, snapshots
+from sitepulse.schemas import RECORD_KEY
 from sitepulse.sources.tables import read_messages
 
 ORDER_TOPIC = "order_messages"
@@ -66,6 +67,18 @@ def order_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return decode.order_quarantine(order_messages(spark, base_dir))
 
 
+def order_quarantine_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines from rejected records whose only fault is the letter case of field names."""
+    return decode.recovered_orders(order_messages(spark, base_dir))
+
+
+def append_recovered(spark: SparkSession, base_dir: str, lines_path: str) -> None:
+    """Add the recovered lines to a table written by ``land_orders``; lines that it holds are not added again."""
+    landed = spark.read.parquet(lines_path).select(*RECORD_KEY)
+    recovered = stored(order_quarantine_recovery(spark, base_dir), "recovered-lines")
+    recovered.join(landed, list(RECORD_KEY), "left_anti").select(recovered.columns).write.mode("append").parquet(lines_path)
+
+
 def land_orders(spark: SparkSession, base_dir: str, lines_path: str, quarantine_path: str) -> None:
     """Write accepted lines and rejected records; reruns overwrite, never duplicate.
 
@@ -128,6 +141,17 @@ def site_metrics_15_second_windows(spark: SparkSession, base_dir: str) -> DataFr
     return site_metrics.site_window_metrics(kept)
 
 
+def site_daily_settlement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each site day's true sales beside what the event-time dashboard showed."""
+    return sales_reports.daily_settlement(stored(landed_lines(spark, base_dir), "order-lines"), WATERMARK_DELAY)
+
+
+def site_daily_top_merchandise(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best-selling items per site and UTC day."""
+    columns = ("site_id", "merchandise_id", "price", "quantity", "event_ts")
+    return sales_reports.daily_top_merchandise(landed_lines(spark, base_dir, columns))
+
+
 def order_json_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted lines encoded back to the producer's JSON message values."""
     return publish.order_json(landed_lines(spark, base_dir))

@@ -251,3 +251,30 @@ SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + {DAY}) AS window_
   count(*)::BIGINT AS record_count
 FROM (SELECT *, {_window("epoch_us(ingest_ts)", DAY)} AS ws FROM records WHERE reason IS NOT NULL)
 GROUP BY ws, reason"""
+
+_SALE = "price::DECIMAL(20,8) * quantity::DECIMAL(10,0)"
+
+SITE_DAILY_SETTLEMENT = _watermarked(DAY) + f""",
+sent AS (
+  SELECT {_window("ev_us", DAY)} AS ws, {", ".join(c for _, c, _ in _ORDER_FIELDS)},
+    count(*) AS n, count(*) FILTER (wm_us >= we_us) AS late,
+    sum({_SALE}) FILTER (wm_us IS NULL OR wm_us < we_us) AS shown
+  FROM wm GROUP BY ws, {", ".join(c for _, c, _ in _ORDER_FIELDS)}
+)
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + {DAY}) AS window_end, site_id,
+  count(DISTINCT order_id)::BIGINT AS total_order_count, count(*)::BIGINT AS sub_order_count,
+  sum(quantity)::BIGINT AS total_quantity, sum({_SALE})::DOUBLE AS gmv,
+  (sum(n) - count(*))::BIGINT AS resend_count, sum(late)::BIGINT AS late_count,
+  sum(n - late)::BIGINT AS dashboard_sub_order_count, coalesce(sum(shown), 0)::DOUBLE AS dashboard_gmv
+FROM sent GROUP BY ws, site_id"""
+
+SITE_DAILY_TOP_MERCHANDISE = LINES_CTE + f"""
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + {DAY}) AS window_end, site_id,
+  (row_number() OVER best)::INTEGER AS position, merchandise_id, total_quantity, gmv
+FROM (
+  SELECT {_window("ev_us", DAY)} AS ws, site_id, merchandise_id, sum(quantity)::BIGINT AS total_quantity,
+    sum({_SALE})::DOUBLE AS gmv
+  FROM lines WHERE merchandise_id IS NOT NULL GROUP BY ws, site_id, merchandise_id
+)
+WINDOW best AS (PARTITION BY ws, site_id ORDER BY total_quantity DESC, merchandise_id)
+QUALIFY position <= 10"""

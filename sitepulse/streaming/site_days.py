@@ -27,11 +27,11 @@ from sitepulse.functions.timefmt import DAY_US, duration_us, shift, tick_end
 from sitepulse.operators import decode, lateness
 from sitepulse.operators.site_metrics import ORDER_BUCKETS, arrival, date_time_text, finish_metrics, gmv_sums
 from sitepulse.schemas import ARRIVAL_ORDER
-from sitepulse.sinks.batches import batch_path, write_batch
+from sitepulse.sinks.batches import FoldedBatches, batch_path, write_batch
 from sitepulse.streaming.landing import LandedOffsets, land_batch
 
 SITE_DAY = ("window_start", "window_end", "site_id")
-FOLD_AFTER = 64  # batches whose partial results are then merged into one table
+PART_KEY = (*SITE_DAY, "bucket", "shown", "tick")
 
 
 def merged_parts(parts: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -46,8 +46,9 @@ def merged_parts(parts: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 class SiteDays:
     """Partial results and closing lines of all batches, stored below ``root``."""
 
-    def __init__(self, root: str, delay: str = "3 seconds", tick: str = "5 seconds", fold_after: int = FOLD_AFTER):
-        self.root, self.delay_us, self.tick_us, self.fold_after = root, duration_us(delay), duration_us(tick), fold_after
+    def __init__(self, root: str, delay: str = "3 seconds", tick: str = "5 seconds", fold_after: int = 64):
+        self.root, self.delay_us, self.tick_us = root, duration_us(delay), duration_us(tick)
+        self.parts = FoldedBatches(f"{root}/parts", lambda parts: merged_parts(parts, PART_KEY), fold_after)
 
     def add(self, lines: DataFrame, batch_id: int) -> None:
         """Store what one batch of accepted lines, each new and in arrival order between batches, adds."""
@@ -57,10 +58,7 @@ class SiteDays:
             marks = lateness.merge_marks(marks.unionByName(self.marks(spark, batch_id - 1)))
         write_batch(marks, f"{self.root}/marks", batch_id)
         judged = lateness.with_closing(lines, self.closing(spark, batch_id), DAY_US, 0).where("not is_late")
-        write_batch(self._parts(judged, lines), f"{self.root}/parts", batch_id)
-        if (batch_id + 1) % self.fold_after == 0:
-            folded = merged_parts(self.parts(spark, batch_id, folded=False), (*SITE_DAY, "bucket", "shown", "tick"))
-            write_batch(folded, f"{self.root}/folded", batch_id)
+        self.parts.add(self._parts(judged, lines), batch_id)
 
     def _parts(self, kept: DataFrame, lines: DataFrame) -> DataFrame:
         """Partial results per site day, bucket of orders, and whether the lines are shown.
@@ -75,7 +73,7 @@ class SiteDays:
         times = F.collect_list(F.struct(*ARRIVAL_ORDER, date_time_text().alias("text")))
         return (kept.withColumn("bucket", F.pmod(F.xxhash64("order_id"), F.lit(ORDER_BUCKETS)).cast("int"))
                 .withColumn("shown", shown).withColumn("tick", F.when(shown.isNull(), tick))
-                .groupBy(*SITE_DAY, "bucket", "shown", "tick")
+                .groupBy(*PART_KEY)
                 .agg(F.min(F.struct(arrival().alias("at"), "site_name")).alias("first"),
                      F.count("*").alias("lines"), F.sum(F.col("quantity").cast("bigint")).alias("quantity"),
                      *gmv_sums(), F.collect_set("order_id").alias("order_ids"), times.alias("times"))
@@ -88,16 +86,10 @@ class SiteDays:
         """The line that closes each day, as far as it has come by this batch."""
         return broadcast_if_few(lateness.closing_arrivals(self.marks(spark, batch_id)))
 
-    def parts(self, spark: SparkSession, batch_id: int, folded: bool = True) -> DataFrame:
-        """All partial results up to a batch: the last folded table and those of later batches."""
-        done = (batch_id + (1 if folded else 0)) // self.fold_after * self.fold_after
-        paths = [batch_path(f"{self.root}/parts", i) for i in range(done, batch_id + 1)]
-        return spark.read.parquet(*paths, *([batch_path(f"{self.root}/folded", done - 1)] if done else []))
-
     def judged_parts(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """All partial results with their day's closing line, and ``shown`` decided by it."""
         closed = tick_end(F.col("closed_by.ingest_ts"), self.tick_us)
-        return (self.parts(spark, batch_id).join(self.closing(spark, batch_id), "window_end", "left")
+        return (self.parts.read(spark, batch_id).join(self.closing(spark, batch_id), "window_end", "left")
                 .withColumn("shown", F.coalesce("shown", F.col("tick") < closed, F.lit(True))))
 
     def results(self, spark: SparkSession, batch_id: int, only: Column | None = None) -> DataFrame:

@@ -22,6 +22,8 @@ CASES = {
     "site_metrics_15_second_windows": (sales.site_metrics_15_second_windows,
                                        sales_sql.SITE_METRICS_15_SECOND_WINDOWS),
     "site_daily_order_counts": (sales.site_daily_order_counts, sales_sql.SITE_DAILY_ORDER_COUNTS),
+    "site_daily_settlement": (sales.site_daily_settlement, sales_sql.SITE_DAILY_SETTLEMENT),
+    "site_daily_top_merchandise": (sales.site_daily_top_merchandise, sales_sql.SITE_DAILY_TOP_MERCHANDISE),
     "quarantine_reasons_daily": (sales.quarantine_reasons_daily,
                                  sales_sql.QUARANTINE_REASONS_DAILY),
 }

@@ -203,3 +203,53 @@ def test_utc_text_in_a_zone_with_a_repeated_hour(spark):
         assert row.select(format_utc(row["t"])).first()[0] == "2024-11-03 06:30:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def _payloads(spark, *payloads):
+    return _messages(spark, [(0, i, BASE, p) for i, p in enumerate(payloads)])
+
+
+@pytest.mark.parametrize("ms,fits", [(9_300_000_000_000_000, False), (-9_300_000_000_000_000, False),
+                                     (2**63 - 1, False), (253_370_764_800_000, True), (-1, True)])
+def test_a_timestamp_out_of_range_rejects_its_record_alone(spark, ms, fits):
+    good = '{"orderId":1,"price":2.5,"quantity":2,"siteId":3,"timestamp":1704103200000}'
+    messages = _payloads(spark, good, good.replace("1704103200000", str(ms)))
+    assert site_metrics.site_daily_metrics(decode.order_lines(messages)).selectExpr("sum(sub_order_count)").first()[0] == 1 + fits
+    assert [r.reason for r in decode.order_quarantine(messages).collect()] == ([] if fits else ["bad_value"])
+
+
+@pytest.mark.parametrize("price,text", [
+    ("12345678.5", "12345678.5"), ("0.0001", "0.0001"), ("-1e7", "-10000000.0"), ("1.5e-5", "0.000015"), ("4", "4.0"),
+    ("123456789012345680", "123456789012345680.0"), ("0.1", "0.1"), ("1e22", "10000000000000000000000.0"), ("0", "0.0")])
+def test_prices_are_published_without_exponent(spark, price, text):
+    from sitepulse.operators.publish import order_json
+    name = '\\"price\\":1.0E-4'
+    lines = decode.order_lines(_payloads(spark, f'{{"orderId":1,"price":{price},"quantity":2,"siteId":3,"siteName":"{name}"}}'))
+    value = order_json(lines).first()["value"]
+    assert value == f'{{"orderId":1,"price":{text},"quantity":2,"siteId":3,"siteName":"{name}","timestamp":0}}'
+
+
+def test_recovery_reads_field_names_in_any_letter_case(spark):
+    messages = _payloads(
+        spark,
+        '{"ORDERID":1,"price":2.5,"quantity":2,"SiteId":"3","sitename":"a","TimeStamp":5}',  # recovered
+        '{"orderId":1,"price":2.5,"quantity":2,"siteid":3,"SITEID":3}',                      # two other spellings
+        '{"orderId":1,"price":2.5,"quantity":2,"siteid":3,"siteId":null,"PRICE":9}',         # the exact price wins
+        '{"orderId":1,"price":2.5,"quantity":2,"SiteId":"x"}',                               # does not convert
+        '{"orderId":1,"price":2.5,"quantity":2}',                                            # truly missing
+        '{"orderId":1,"price":2.5,"quantity":2,"siteId":3}',                                 # landed already
+        '{"orderId":"y","price":2.5,"quantity":2,"siteId":3}', "broken", None)
+    found = {r.msg_offset: (r.order_id, r.site_id, r.site_name, r.price, r.event_ms) for r in
+             decode.recovered_orders(messages).collect()}
+    assert found == {0: (1, 3, "a", 2.5, 5), 2: (1, 3, None, 2.5, 0)}
+
+
+def test_recovered_lines_are_appended_once(spark, tmp_path):
+    from sitepulse.plans import sales
+    tables, lines = str(tmp_path / "tables"), str(tmp_path / "lines")
+    _payloads(spark, '{"orderId":1,"price":2.5,"quantity":2,"siteId":3}', '{"orderId":1,"price":2.5,"quantity":2,"SiteId":4}'
+              ).write.parquet(f"{tables}/order_messages.parquet")
+    sales.land_orders(spark, tables, lines, str(tmp_path / "rejected"))
+    for _ in range(2):
+        sales.append_recovered(spark, tables, lines)
+        assert sorted(r.site_id for r in spark.read.parquet(lines).collect()) == [3, 4]
