@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sitepulse.llm.tables import per_slice, read
 
 ERROR_RATE = 0.05
-LEAST_LETTERS = 40
+SHORT_LETTERS = 40  # a shorter item says too little to allow for edits
 BLOCK_CHARACTERS = 4 << 20
-HITS = "doc_id long, item_id long, errors int, text_end long"
+HITS = "doc_id long, item_id long, errors int, text_end long, item_letters int"
 
 
 def plain(text: str) -> str:
@@ -66,7 +66,12 @@ def closest_end(item: str, text: str) -> tuple[int, int]:
 
 
 def item_errors(item: str, rate: float) -> int:
-    return int(len(item) * rate)
+    return int(len(item) * rate) if len(item) >= SHORT_LETTERS else 0
+
+
+def stands_alone(text: str, begin: int, end: int) -> bool:
+    """Whether no letter or digit touches this part of a text."""
+    return not text[max(0, begin - 1):begin].isalnum() and not text[end:end + 1].isalnum()
 
 
 def blocks(items: DataFrame, rate: float, most: int = BLOCK_CHARACTERS):
@@ -77,7 +82,7 @@ def blocks(items: DataFrame, rate: float, most: int = BLOCK_CHARACTERS):
     block, size = [], 0
     for row in items.select("item_id", "text").where("text is not null").toLocalIterator():
         text = plain(row["text"])
-        if len(text) >= LEAST_LETTERS:
+        if text:
             block.append((row["item_id"], text, item_errors(text, rate)))
             size += len(text)
             if size >= most:
@@ -101,7 +106,7 @@ def _matcher(block):
 
 
 def hits_in(text: str, block, automaton) -> list[tuple[int, int, int]]:
-    """(item_id, errors, end in the compared text) for each item within its budget, at its best place."""
+    """(item_id, errors, end in the compared text, letters) for each item within its budget, at its best place."""
     text, best, tried = plain(text), {}, set()
     for end, (length, owners) in automaton.iter(text):
         for i, at in owners:
@@ -110,21 +115,26 @@ def hits_in(text: str, block, automaton) -> list[tuple[int, int, int]]:
             if (i, begin) in tried or best.get(i, (errors + 1,))[0] == 0:
                 continue
             tried.add((i, begin))
+            if len(item) < SHORT_LETTERS:
+                if stands_alone(text, begin, end + 1):
+                    best[i] = (0, end + 1)
+                continue
             low = max(0, begin - errors)
             distance, stop = closest_end(item, text[low:begin + len(item) + errors])
             if distance <= errors and distance < best.get(i, (errors + 1,))[0]:
                 best[i] = (distance, low + stop)
-    return [(block[i][0], *found) for i, found in sorted(best.items())]
+    return [(block[i][0], *found, len(block[i][1])) for i, found in sorted(best.items())]
 
 
 def find_items(docs: DataFrame, items: DataFrame, rate: float = ERROR_RATE) -> DataFrame:
-    """Every document that holds a test item: doc_id, item_id, errors, text_end.
+    """Every document that holds a test item: doc_id, item_id, errors, text_end, item_letters.
 
     An item counts as held if some part of the text is within ``rate`` of the
     item's length in single-letter edits; ``text_end`` is where the closest part
     ends in the compared form of the text. Null and empty texts hold nothing.
-    Items that are null or shorter than 40 letters are too common in ordinary
-    text and are passed over. Repeated documents and repeated items are reported
+    Items shorter than 40 letters count only where they stand word for word; ordinary
+    text may hold them by chance, so ``item_letters`` lets the caller decide. Null and
+    empty items are held by nothing. Repeated documents and repeated items are reported
     one by one; an empty table on either side gives no rows.
     """
     spark, found = docs.sparkSession, None
@@ -139,10 +149,10 @@ def find_items(docs: DataFrame, items: DataFrame, rate: float = ERROR_RATE) -> D
                     for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(),
                                             strict=True) if text
                     for hit in hits_in(text, kept["block"], kept["automaton"])]
-            columns = zip(*rows, strict=True) if rows else [()] * 4
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64())
+            columns = zip(*rows, strict=True) if rows else [()] * 5
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32())
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                              ["doc_id", "item_id", "errors", "text_end"])
+                                              ["doc_id", "item_id", "errors", "text_end", "item_letters"])
 
         hits = docs.select("doc_id", "text").mapInArrow(per_slice(search), HITS)
         found = hits if found is None else found.union(hits)

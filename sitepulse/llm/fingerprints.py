@@ -1,14 +1,15 @@
 """Merkle fingerprints of documents, in DataFrame functions only.
 
-A text is a tree: sections are parted by empty lines, paragraphs are lines.
-A paragraph's digest covers its text, a section's its paragraphs' digests, and
-the root all sections' digests, so equal roots mean equal texts. A fingerprint
-holds four fields, parted by spaces:
+A text is a tree: sections are parted by empty lines, paragraphs are lines, and
+pieces are a few words each. A piece ends after a word that the word's own hash
+picks, so an edit changes only the pieces around it. A paragraph's digest covers its
+text, a section's its paragraphs' digests, and the root all sections' digests, so
+equal roots mean equal texts. A fingerprint holds four fields, parted by spaces:
 
-    root | section digests | paragraph digests | digests of 32-character pieces
+    root | section digests | paragraph digests | piece digests, paragraphs parted by points
 
-Where roots differ, the paragraph digests locate the edits, and the share of
-equal pieces says how alike two texts are.
+Where roots differ, the paragraph digests locate the edits. Likeness is the share of
+pieces in common: those of equal paragraphs first, then equal ones among the rest.
 """
 
 from __future__ import annotations
@@ -18,8 +19,11 @@ from pyspark.sql import functions as F
 
 from sitepulse.llm.tables import read
 
-PIECE, PIECE_DIGITS = 32, 5
+PIECE_WORDS = 8  # on average
 BRANCH_DIGITS = 8
+# A word of at most 32 letters with the blanks after it; in scripts without blanks, a letter.
+UNIT = r"(?s)[^\s\u3000-\uFFFF]{1,32}\s*|."
+PIECE_END = "\u0001"
 GROUP = 64  # range bounds are searched in groups of this many
 
 
@@ -30,29 +34,44 @@ def fingerprint(text: Column) -> Column:
     # An empty line's digest parts the sections in the joined paragraph digests.
     parted = F.split(F.array_join(paragraphs, ""), "d41d8cd98f00b204e9800998ecf8427e", -1)
     sections = F.transform(parted, F.md5)
-    pieces = F.transform(F.regexp_extract_all(text, F.lit(r".{1,%d}" % PIECE), F.lit(0)),
-                         lambda piece: F.substring(F.md5(piece), 1, PIECE_DIGITS))
+    pieces = F.transform(lines, piece_digests)
     short = lambda digests: F.array_join(F.transform(digests, lambda d: F.substring(d, 1, BRANCH_DIGITS)), "")
     return F.concat_ws(" ", F.md5(F.array_join(sections, "")), short(sections), short(paragraphs),
-                       F.array_join(pieces, ""))
+                       F.array_join(pieces, "."))
 
 
-def _field(fingerprint: Column, number: int, digits: int) -> Column:
-    """The digests in one field, as an array."""
-    return F.regexp_extract_all(F.split_part(fingerprint, F.lit(" "), F.lit(number)),
-                                F.lit(".{%d}" % digits), F.lit(0))
+def piece_digests(line: Column) -> Column:
+    """The digests of a paragraph's pieces, end to end."""
+    ended = F.transform(F.regexp_extract_all(line, F.lit(UNIT), F.lit(0)),
+                        lambda unit: F.when(F.crc32(unit) % PIECE_WORDS == 0, F.concat(unit, F.lit(PIECE_END))).otherwise(unit))
+    pieces = F.filter(F.split(F.array_join(ended, ""), PIECE_END, -1), lambda piece: piece != "")
+    return F.array_join(F.transform(pieces, lambda piece: F.substring(F.md5(piece), 1, BRANCH_DIGITS)), "")
+
+
+def _field(fingerprint: Column, number: int) -> Column:
+    return F.split_part(fingerprint, F.lit(" "), F.lit(number))
+
+
+def _digests(joined: Column) -> Column:
+    return F.regexp_extract_all(joined, F.lit("[^.]{%d}" % BRANCH_DIGITS), F.lit(0))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """1 for equal fingerprints, else the share of their distinct pieces that both have, below 1."""
-    a, b = (F.array_distinct(_field(f, 4, PIECE_DIGITS)) for f in (one, other))
-    common = 2.0 * F.size(F.array_intersect(a, b)) / F.greatest(F.lit(1), F.size(a) + F.size(b))
+    """1 for equal fingerprints, else the share of their distinct pieces that both have, below 1.
+
+    Equal paragraphs are settled as a whole; only the pieces of the others are compared.
+    """
+    a, b = (F.array_distinct(F.split(_field(f, 4), r"\.", -1)) for f in (one, other))
+    same = F.length(F.array_join(F.array_intersect(a, b), "")) / BRANCH_DIGITS
+    rest, other_rest = (F.array_distinct(_digests(F.array_join(F.array_except(x, y), ""))) for x, y in ((a, b), (b, a)))
+    total = 2 * same + F.size(rest) + F.size(other_rest)
+    common = 2 * (same + F.size(F.array_intersect(rest, other_rest))) / F.greatest(F.lit(1.0), total)
     return F.when(one == other, 1.0).otherwise(F.least(common, F.lit(0.999)))
 
 
 def edited_paragraphs(one: Column, other: Column) -> Column:
     """Numbers (from 0) of the paragraphs that differ, by place; empty if the roots are equal."""
-    a, b = (_field(f, 3, BRANCH_DIGITS) for f in (one, other))
+    a, b = (_digests(_field(f, 3)) for f in (one, other))
     places = F.sequence(F.lit(0), F.greatest(F.size(a), F.size(b)) - 1)
     return F.when(one == other, F.array().cast("array<int>")).otherwise(
         F.filter(places, lambda i: ~F.get(a, i).eqNullSafe(F.get(b, i))))
@@ -100,7 +119,8 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     near_edited and near_next. Null texts count as empty. A single document is
-    its own next. Columns other than doc_id and text are ignored.
+    its own next, and an empty table gives no rows. Columns other than doc_id and
+    text are ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = with_next(texts.withColumn("fingerprint", fingerprint(F.col("text"))), ["text", "fingerprint"])

@@ -128,6 +128,17 @@ class Archive:
             yield headers, block[:int(headers.get("content-length", 0))] if answer else None
 
 
+def arrow_uri(uri: str) -> str:
+    """The name that pyarrow has for a folder: s3a and s3n are Hadoop's names for s3."""
+    scheme, colon, rest = uri.partition("://")
+    return "s3://" + rest if colon and scheme in ("s3a", "s3n") else uri
+
+
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and the folder's path in it."""
+    return fs.FileSystem.from_uri(arrow_uri(uri))
+
+
 def parse_headers(head: bytes) -> dict[str, str]:
     """Header names in lower case to values, without the version line."""
     pairs = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
@@ -161,7 +172,7 @@ class WarcReader(DataSourceReader):
                 yield test
 
     def partitions(self) -> list[InputPartition]:
-        files, root = fs.FileSystem.from_uri(self.path)
+        files, root = file_system(self.path)
         return [InputPartition(i.path) for i in files.get_file_info(fs.FileSelector(root))
                 if i.is_file and not i.base_name.startswith(("_", "."))]
 
@@ -177,7 +188,7 @@ class WarcReader(DataSourceReader):
                 return None
             return "payload" in self.names
 
-        files, _ = fs.FileSystem.from_uri(self.path)
+        files, _ = file_system(self.path)
         rows, size = [], 0
         with files.open_input_file(partition.value) as file:
             for _, block in Archive(file).records(wanted):
@@ -204,7 +215,7 @@ class WarcWriter(DataSourceArrowWriter):
         self.date = datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
-        files, root = fs.FileSystem.from_uri(self.path)
+        files, root = file_system(self.path)
         name = f"part-{uuid.uuid4().hex}.warc.gz"
         with files.open_output_stream(posixpath.join(root, f"_{name}"), compression=None) as out:
             for batch in iterator:
@@ -215,13 +226,13 @@ class WarcWriter(DataSourceArrowWriter):
         return message
 
     def commit(self, messages) -> None:
-        files, root = fs.FileSystem.from_uri(self.path)
+        files, root = file_system(self.path)
         for message in messages:
             if message is not None:
                 files.move(posixpath.join(root, f"_{message.name}"), posixpath.join(root, message.name))
 
     def abort(self, messages) -> None:
-        files, root = fs.FileSystem.from_uri(self.path)
+        files, root = file_system(self.path)
         for message in messages:
             if message is not None:
                 files.delete_file(posixpath.join(root, f"_{message.name}"))
@@ -262,7 +273,7 @@ class WarcSource(DataSource):
     def writer(self, schema, overwrite: bool) -> WarcWriter:
         if overwrite:
             raise ValueError("archives are only added to; choose a new folder or mode append")
-        files, root = fs.FileSystem.from_uri(self.options["path"])
+        files, root = file_system(self.options["path"])
         files.create_dir(root, recursive=True)
         return WarcWriter(self.options["path"])
 
@@ -286,7 +297,9 @@ def archive_records(pages: DataFrame, smallest_revisit: int = 0) -> DataFrame:
 
     Of pages with equal payloads of at least ``smallest_revisit`` bytes, that with
     the largest page_id is the response and the others are revisits. Null html is
-    an empty payload. A page without id is a response of its own.
+    an empty payload. A page without id is a response of its own. Repeated rows get a
+    record each, and so do different payloads of one page_id. An empty table gives
+    no records.
     """
     html = F.coalesce("html", F.lit("")).cast("binary")
     described = pages.select("page_id", "url", html.alias("payload"), base32_digest(html).alias("payload_digest"),
@@ -296,8 +309,8 @@ def archive_records(pages: DataFrame, smallest_revisit: int = 0) -> DataFrame:
     shared = (digests.groupBy("payload_digest").agg(F.max("page_id").alias("refers_to"),
                                                     F.min("page_id").alias("least"))
               .where("least < refers_to").drop("least"))
-    revisits = digests.join(shared, "payload_digest").where("page_id < refers_to").select("page_id", "refers_to")
-    return described.join(revisits.distinct(), "page_id", "left").select(
+    revisits = digests.join(shared, "payload_digest").where("page_id < refers_to").distinct()
+    return described.join(revisits, ["page_id", "payload_digest"], "left").select(
         "page_id", "url", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit").alias("record_type"),
         "refers_to", "payload_digest", "payload_bytes", "payload")
 

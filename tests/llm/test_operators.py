@@ -9,6 +9,8 @@ import hashlib
 import math
 import os
 import random
+import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -174,6 +176,12 @@ def test_edit_distance_and_found_items(spark):
     assert rows_of(decontaminate.find_items(docs, items), "doc_id", "item_id", "errors") == [(0, 1, 0), (0, 1, 0), (1, 1, 1)]
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    docs = documents(spark, ["What  is\nit?", "what is item", "somewhat is it", "what was it"])
+    items = spark.createDataFrame([(1, "what is it"), (2, ""), (3, "?!")], "item_id long, text string")
+    assert rows_of(decontaminate.find_items(docs, items), "doc_id", "item_id", "item_letters") == [(0, 1, 10), (0, 1, 10)]
+
+
 def test_fingerprints(spark):
     docs = spark.createDataFrame([(3, "a b c\nsecond"), (2, "a b c\nsecond"), (1, "a b c\nchanged"), (0, None)],
                                  "doc_id long, text string")
@@ -189,6 +197,36 @@ def test_fingerprints(spark):
     assert pair.select(fingerprints.edited_paragraphs(pair["a"], pair["b"])).first()[0] == [1]
 
 
+def brute_likeness(one, other):
+    """The same tree, piece by piece, in plain Python."""
+    def pieces(line):
+        found = [""]
+        for unit in re.findall(r"[^\s\u3000-\uFFFF]{1,32}\s*|.", line, re.S):
+            found[-1] += unit
+            if zlib.crc32(unit.encode()) % fingerprints.PIECE_WORDS == 0:
+                found.append("")
+        return tuple(p for p in found if p)
+    a, b = ({pieces(line) for line in text.split("\n")} for text in (one, other))
+    same = sum(map(len, a & b))
+    rest, other_rest = ({p for line in x - y for p in line} for x, y in ((a, b), (b, a)))
+    total = 2 * same + len(rest) + len(other_rest)
+    return 1.0 if one == other else min(0.999, 2 * (same + len(rest & other_rest)) / max(1, total))
+
+
+def test_likeness_of_edited_and_unrelated_texts(spark):
+    rng = random.Random(13)
+    line, page = text(rng, 3000, line=3000), text(rng, 600)
+    letters = "".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(900))
+    other = " ".join(f"{rng.random():.9f}" for _ in range(3000))
+    pairs = [(line, "x" + line), (line, line[:9000] + line[9001:]), (letters, "日" + letters), (page, page[300:]),
+             (line, other), ("", page), (page, page), ("", "")]
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a string, b string")
+    near = fingerprints.likeness(*(fingerprints.fingerprint(df[c]) for c in "ab"))
+    found = [r[0] for r in df.orderBy("i").select(near).collect()]
+    assert found == pytest.approx([brute_likeness(*p) for p in pairs])
+    assert min(found[:3]) > 0.98 and found[3] > 0.9 and max(found[4:6]) < 0.01 and found[6:] == [1, 1]
+
+
 def test_recurring_lines_go_and_copies_stay(spark):
     rng = random.Random(6)
     notice = "Copy number {} of this report is kept in the town archive"
@@ -287,6 +325,16 @@ def test_url_scores_equal_exact_counts(spark):
         assert row["score"] == pytest.approx(score(found[row["page_id"]]), abs=1e-6)
 
 
+def test_no_payload_is_lost_where_a_page_has_several(spark, tmp_path):
+    warc.register(spark)
+    pages = spark.createDataFrame([(1, "u", "a"), (1, "u", "b"), (2, "u", "a")], "page_id long, url string, html string")
+    warc.archive_records(pages).write.format("warc").mode("append").save(str(tmp_path / "archives"))
+    found = spark.read.format("warc").load(str(tmp_path / "archives"))
+    assert rows_of(found.fillna(0, ["refers_to"]), "page_id", "record_type", "refers_to", "payload") == [
+        (1, "response", 0, b"b"), (1, "revisit", 2, b""), (2, "response", 0, b"a")]
+    assert [warc.arrow_uri(u) for u in ("s3a://shelf/a", "hdfs://shelf/a", "/a")] == ["s3://shelf/a", "hdfs://shelf/a", "/a"]
+
+
 def test_web_archives_round_trip(spark, tmp_path):
     warc.register(spark)
     html = ["<p>é</p>", "same", "same", None, "", "x" * 200_000]
