@@ -54,8 +54,8 @@ def window_start(ts: Column, width_us: int, offset_us: int = 0) -> Column:
     return F.timestamp_micros(start)
 
 
-def shift(ts: Column, us: int) -> Column:
-    """ts plus a fixed number of microseconds."""
+def shift(ts: Column, us: int | Column) -> Column:
+    """ts plus a number of microseconds."""
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(us))
 
 

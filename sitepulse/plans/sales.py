@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from sitepulse.config import stored
 from sitepulse.functions.timefmt import DAY_US
-from sitepulse.operators import decode, lateness, publish, sales_reports, site_metrics, snapshots
+from sitepulse.operators import (buyer_reports, decode, lateness, publish, sales_reports, site_metrics, site_reports,
+                                 snapshots)
 from sitepulse.schemas import RECORD_KEY
 from sitepulse.sources.tables import read_messages
 
@@ -152,6 +153,30 @@ def site_daily_top_merchandise(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales_reports.daily_top_merchandise(landed_lines(spark, base_dir, columns))
 
 
+def site_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each name a site has had and when it was valid."""
+    columns = ("site_id", "site_name", "event_ms", "event_ts", "ingest_ts", "msg_partition", "msg_offset")
+    return site_reports.name_history(landed_lines(spark, base_dir, columns))
+
+
+def site_sales_pace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each site's orders and GMV so far, hour by hour of the UTC+8 day, beside the day before."""
+    columns = ("site_id", "order_id", "price", "quantity", "event_ts")
+    return site_reports.sales_pace(landed_lines(spark, base_dir, columns), UTC8_OFFSET)
+
+
+def merchandise_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of merchandise in the same orders, with their lift."""
+    items = buyer_reports.baskets(landed_lines(spark, base_dir, ("order_id", "merchandise_id")))
+    return buyer_reports.bought_together(stored(items, "baskets"))
+
+
+def buyer_weekly_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many buyers of each UTC+8 week's newcomers ordered again in later weeks."""
+    columns = ("user_id", "order_id", "event_ms", "event_ts")
+    return buyer_reports.weekly_retention(landed_lines(spark, base_dir, columns), "8 hours")
+
+
 def order_json_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted lines encoded back to the producer's JSON message values."""
     return publish.order_json(landed_lines(spark, base_dir))

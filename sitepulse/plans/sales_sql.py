@@ -278,3 +278,64 @@ FROM (
 )
 WINDOW best AS (PARTITION BY ws, site_id ORDER BY total_quantity DESC, merchandise_id)
 QUALIFY position <= 10"""
+
+SITE_NAME_HISTORY = LINES_CTE + """,
+named AS (
+  SELECT *, trim(site_name, ' ') AS spelling, row_number() OVER arrived AS place,
+    upper(trim(site_name, ' ')) IS DISTINCT FROM lag(upper(trim(site_name, ' '))) OVER arrived AS changed
+  FROM lines WHERE trim(site_name, ' ') != '' AND event_ms != 0
+  WINDOW arrived AS (PARTITION BY site_id ORDER BY ev_us, in_us, msg_partition, msg_offset)
+),
+versions AS (
+  SELECT *, sum(changed::INTEGER) OVER (PARTITION BY site_id ORDER BY place) AS version FROM named
+),
+spellings AS (
+  SELECT site_id, version, spelling, count(*) AS n, min(place) AS place, min(event_ts) AS event_ts
+  FROM versions GROUP BY ALL
+)
+SELECT site_id, version::INTEGER AS version, first(spelling ORDER BY n DESC, place) AS site_name,
+  min(event_ts) AS valid_from, lead(min(event_ts)) OVER (PARTITION BY site_id ORDER BY version) AS valid_to,
+  sum(n)::BIGINT AS line_count
+FROM spellings GROUP BY site_id, version"""
+
+_UTC8_DAY = _window("ev_us", DAY, 16 * 3_600_000_000)
+
+SITE_SALES_PACE = LINES_CTE + f""",
+days AS (SELECT DISTINCT site_id, {_UTC8_DAY} AS ws FROM lines),
+hours AS (
+  SELECT site_id, ws, hour::INTEGER AS hour, ws + (hour + 1) * 3600000000 AS until FROM days, range(24) h(hour)
+),
+so_far AS (
+  SELECT h.site_id, h.ws, h.hour, h.until,
+    count(DISTINCT order_id) FILTER (ev_us >= h.ws) AS orders,
+    coalesce(sum({_SALE}) FILTER (ev_us >= h.ws), 0)::DOUBLE AS gmv,
+    count(DISTINCT order_id) FILTER (ev_us < h.until - {DAY}) AS earlier_orders,
+    coalesce(sum({_SALE}) FILTER (ev_us < h.until - {DAY}), 0)::DOUBLE AS earlier_gmv
+  FROM hours h LEFT JOIN lines l ON l.site_id = h.site_id AND ev_us >= h.ws - {DAY} AND ev_us < h.until
+  GROUP BY ALL
+)
+SELECT make_timestamp(ws) AS window_start, site_id, hour, make_timestamp(until) AS as_of, orders AS order_count, gmv,
+  earlier_orders AS previous_order_count, earlier_gmv AS previous_gmv
+FROM so_far"""
+
+MERCHANDISE_BOUGHT_TOGETHER = LINES_CTE + """,
+items AS (SELECT DISTINCT order_id, merchandise_id AS item FROM lines WHERE merchandise_id IS NOT NULL),
+sold AS (SELECT item, count(*) AS n FROM items GROUP BY item),
+pairs AS (
+  SELECT a.item AS a, b.item AS b, count(*) AS n
+  FROM items a JOIN items b ON a.order_id = b.order_id AND a.item < b.item GROUP BY ALL
+)
+SELECT a AS merchandise_a, b AS merchandise_b, pairs.n AS pair_orders, x.n AS a_orders, y.n AS b_orders,
+  pairs.n * (SELECT count(DISTINCT order_id) FROM items)::DOUBLE / (x.n * y.n) AS lift
+FROM pairs JOIN sold x ON x.item = a JOIN sold y ON y.item = b"""
+
+BUYER_WEEKLY_RETENTION = LINES_CTE + """,
+purchases AS (
+  SELECT user_id, order_id, date_trunc('week', event_ts + INTERVAL 8 HOUR)::DATE AS week
+  FROM lines WHERE user_id IS NOT NULL AND event_ms != 0
+),
+cohorts AS (SELECT user_id, min(week) AS cohort FROM purchases GROUP BY user_id),
+buyers AS (SELECT cohort, count(*) AS n FROM cohorts GROUP BY cohort)
+SELECT cohort AS cohort_week, ((week - cohort) // 7)::INTEGER AS weeks_later, any_value(n) AS cohort_buyers,
+  count(DISTINCT user_id) AS active_buyers, count(DISTINCT order_id) AS order_count
+FROM purchases JOIN cohorts USING (user_id) JOIN buyers USING (cohort) GROUP BY cohort, week"""

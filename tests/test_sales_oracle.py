@@ -24,6 +24,10 @@ CASES = {
     "site_daily_order_counts": (sales.site_daily_order_counts, sales_sql.SITE_DAILY_ORDER_COUNTS),
     "site_daily_settlement": (sales.site_daily_settlement, sales_sql.SITE_DAILY_SETTLEMENT),
     "site_daily_top_merchandise": (sales.site_daily_top_merchandise, sales_sql.SITE_DAILY_TOP_MERCHANDISE),
+    "site_name_history": (sales.site_name_history, sales_sql.SITE_NAME_HISTORY),
+    "site_sales_pace": (sales.site_sales_pace, sales_sql.SITE_SALES_PACE),
+    "merchandise_bought_together": (sales.merchandise_bought_together, sales_sql.MERCHANDISE_BOUGHT_TOGETHER),
+    "buyer_weekly_retention": (sales.buyer_weekly_retention, sales_sql.BUYER_WEEKLY_RETENTION),
     "quarantine_reasons_daily": (sales.quarantine_reasons_daily,
                                  sales_sql.QUARANTINE_REASONS_DAILY),
 }
