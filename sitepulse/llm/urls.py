@@ -117,8 +117,10 @@ def score_urls(urls: DataFrame) -> DataFrame:
     """url_hash, label, n and the mean ratios per character, by the whole models and by those without held-out URLs.
 
     ``urls`` has distinct URLs with the same columns: url, url_hash, label and n.
+    They are few bytes but give many characters' rows, so all shuffle partitions take part.
     """
-    grams = stored(urls.mapInArrow(per_slice(url_grams, "url"), "url_hash long, label int, n long, gram long"),
+    tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grams = stored(urls.repartition(tasks, "url_hash").mapInArrow(per_slice(url_grams, "url"), "url_hash long, label int, n long, gram long"),
                    "url-grams")
     ratios = stored(gram_ratios(stored(count_grams(grams), "gram-counts")), "gram-ratios")
     return (grams.join(broadcast_if_small(ratios, F.lit(24)), "gram").groupBy("url_hash", "label", "n")
