@@ -42,6 +42,8 @@ MOST_DEMAND = 8
 VERIFY_COST = 16  # of a candidate, counted in prefix matches
 RARE_MATCHES = 0.05  # assumed for a shingle that is not frequent
 BLOCK_SETS = 2000
+RANGE_SHINGLES = 4 << 20  # counted at a time, about
+PACKED_SHINGLES = 1 << 20  # counted by a task before it sends them
 SLICE_BYTES = 2 << 20
 
 
@@ -93,35 +95,62 @@ def describe_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(per_slice(describe), "doc_id long, n_shingles long, set_id long")
 
 
-def frequent_shingles(docs: DataFrame, most: int = MOST_FREQUENT) -> tuple[int, np.ndarray, np.ndarray]:
+def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys of a sorted array, and how often each occurs."""
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
+    return keys[starts], np.diff(np.append(starts, len(keys)))
+
+
+def frequent_shingles(docs: DataFrame, shingles: int, most: int = MOST_FREQUENT) -> tuple[int, np.ndarray, np.ndarray]:
     """Shift, shortened hashes (sorted) and document counts of the most frequent shingles.
 
-    Each task sends its shingles as packed 32-bit remainders, one blob for each
-    range of hashes; counting sorts a range at a time. A hash keeps 32 bits and
-    those of its range. Copies met by one task count once.
+    ``shingles`` is the number of all documents' shingles. It sets how many ranges
+    the hashes are cut into, so that a range stays small however large the input.
+    Tasks count their shingles in portions first, so one that very many documents
+    share arrives once for each portion. A portion sends a blob for each range with
+    32-bit remainders: each shingle once, and the repeated ones again with their
+    further counts. A hash keeps 32 bits and those of its range. Copies met by one
+    task count once.
     """
-    bits = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
+    bits = min(31, max(1, (shingles // RANGE_SHINGLES).bit_length()))
     shift = np.uint64(32 - bits)
 
-    def pack(batches):
+    def portions(batches):
+        held, total = [], 0
         for found in _new_sets(batches, set()):
-            keys = np.sort(np.concatenate([shingles for *_, shingles in found]) >> shift)
-            cuts = np.searchsorted(keys, np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(32))
-            keys = keys.astype(np.uint32)
-            blobs = [keys[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(1 << bits)), pa.array(blobs, pa.binary())],
-                                             ["range", "shingles"])
+            held += [own for *_, own in found]
+            total += sum(len(own) for *_, own in found)
+            if total >= PACKED_SHINGLES:
+                yield np.concatenate(held)
+                held, total = [], 0
+        if held:
+            yield np.concatenate(held)
+
+    def pack(batches):
+        for portion in portions(batches):
+            keys, times = _counted(np.sort(portion >> shift))
+            ranges = (keys >> np.uint64(32)).astype(np.int64)
+            starts = np.flatnonzero(np.r_[True, ranges[1:] != ranges[:-1]])
+            blobs = []
+            for begin, end in zip(starts, np.append(starts[1:], len(keys)), strict=True):
+                own, more = keys[begin:end].astype(np.uint32), times[begin:end].astype(np.uint32) - 1
+                blobs.append((own.tobytes(), own[more > 0].tobytes(), more[more > 0].tobytes()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ranges[starts]), *[pa.array(c, pa.binary()) for c in zip(*blobs, strict=True)]],
+                ["range", "shingles", "repeated", "further"])
 
     def count(key, table):
-        keys = np.sort(np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint32))
-        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
-        counts = np.diff(np.append(starts, len(keys)))
+        def joined(name):
+            return np.frombuffer(b"".join(table[name].to_pylist()), np.uint32)
+
+        keys, counts = _counted(np.sort(joined("shingles")))
+        np.add.at(counts, np.searchsorted(keys, joined("repeated")), joined("further").astype(np.int64))
         frequent = counts >= FREQUENT_FROM
-        found = keys[starts[frequent]].astype(np.int64) + (key[0].as_py() << 32)
+        found = keys[frequent].astype(np.int64) + (key[0].as_py() << 32)
         return pa.table({"shingle": found, "documents": counts[frequent]})
 
-    counts = stored(docs.mapInArrow(pack, "range long, shingles binary").groupBy("range")
-                    .applyInArrow(count, "shingle long, documents long"), "frequent")
+    packed = docs.mapInArrow(pack, "range long, shingles binary, repeated binary, further binary")
+    counts = stored(packed.groupBy("range").applyInArrow(count, "shingle long, documents long"), "frequent")
     least, total = FREQUENT_FROM, 0
     sizes = counts.groupBy(F.floor(F.log2("documents")).alias("power")).count().orderBy(F.desc("power")).collect()
     for row in sizes:
@@ -349,7 +378,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     context = docs.sparkSession.sparkContext
     docs = docs.select("doc_id", "text")
     sets = stored(describe_sets(docs), "described")
-    frequent = context.broadcast(frequent_shingles(docs))
+    shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    frequent = context.broadcast(frequent_shingles(docs, shingles))
     pivots = context.broadcast(choose_pivots(docs, frequent))
     rows = stored(search_rows(docs, frequent, pivots), "search")
     near = rows.where("pivot is not null")

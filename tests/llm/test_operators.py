@@ -14,11 +14,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from sitepulse.llm import (decontaminate, fingerprints, lines, near_duplicates, packing, passages,
                            quality, tokens, urls, warc)
+from sitepulse.llm.words import find_words, shingle_sets
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "su", "to") for b in ("ra", "den", "vik", "pal", "sor", "tin")]
 
@@ -100,7 +102,7 @@ def test_variants_of_one_page_do_not_meet(spark):
     page = text(rng, 300)
     docs = spark.createDataFrame([(i, f"{page}\n{text(rng, 60)}") for i in range(200)], "doc_id long, text string")
     context = spark.sparkContext
-    frequent = context.broadcast(near_duplicates.frequent_shingles(docs))
+    frequent = context.broadcast(near_duplicates.frequent_shingles(docs, 20_000))
     pivots = context.broadcast(near_duplicates.choose_pivots(docs, frequent))
     rows = near_duplicates.search_rows(docs, frequent, pivots).where("pivot is null")
     assert rows.count() > 190
@@ -123,6 +125,22 @@ def test_near_duplicates_equal_brute_force(family_docs):
     assert found == {d: (len(s), group[d]) for d, s in sets.items()}
 
 
+def test_frequent_shingles_are_counted_exactly_in_ranges_and_portions(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "RANGE_SHINGLES", 100)
+    monkeypatch.setattr(near_duplicates, "PACKED_SHINGLES", 200)
+    monkeypatch.setattr(near_duplicates, "SLICE_BYTES", 500)
+    rng = random.Random(8)
+    footer, notice = text(rng, 12), text(rng, 9)
+    texts = [" ".join([text(rng, 15), footer, notice if i % 3 else ""]) for i in range(90)]
+    docs = documents(spark, texts).where("doc_id > 0").repartition(3)
+    shift, keys, counts = near_duplicates.frequent_shingles(docs, 3000)
+    sets = shingle_sets(find_words(pa.array(texts[1:]), lower=True))
+    wanted = Counter(int(s) >> shift for own in sets for s in own)
+    assert dict(zip(keys.tolist(), counts.tolist(), strict=True)) == {k: n for k, n in wanted.items() if n >= 12}
+    assert max(counts) == 89
+    assert len({int(k) >> 32 for k in keys}) > 5
+
+
 def test_a_large_ring_is_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 50)
     rng = np.random.default_rng(12)
