@@ -121,6 +121,19 @@ def test_word_count_keeps_lines_of_a_lagging_source(spark, tmp_path):
     assert counts.agg(F.sum("count")).first()[0] == 6
 
 
+def test_word_count_keeps_lines_however_late(spark, tmp_path):
+    from sitepulse.sinks.batches import latest_per_key, read_batches
+    source, out, schema = str(tmp_path / "lines"), str(tmp_path / "counts"), "line_text string, received_at timestamp"
+    for day in (20, 0, 21, 0):
+        spark.createDataFrame([("a b", DAY + dt.timedelta(days=day))], schema).coalesce(1).write.mode("append").parquet(source)
+        query = words.start_word_count(spark.readStream.schema(schema).parquet(source), out,
+                                       str(tmp_path / "checkpoint"), available_now=True)
+        query.awaitTermination()
+        guards.fail_if_rows_dropped(query)
+    counts = latest_per_key(read_batches(spark, out), ["window_start", "word"])
+    assert sorted(r["count"] for r in counts.collect()) == [1, 1, 1, 1, 2, 2]
+
+
 def test_word_count_fails_rather_than_lose_a_line(spark, tmp_path):
     source, schema = str(tmp_path / "lines"), "line_text string, received_at timestamp"
     for minute in (5, 1):  # later than the delay allows
