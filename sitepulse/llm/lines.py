@@ -25,7 +25,7 @@ from sitepulse.llm.words import Words, find_words, mix, span_hashes
 LEADING = 3
 FIELD_FROM = 8  # words; a shorter line says too little without some of them
 FIELD_SHARE = 4  # a field is one word in so many
-LEAST_DOCUMENTS, LEAST_SHARE = 10, 1e-5  # that hold boilerplate: so many, and so large a share of all
+LEAST_DOCUMENTS = 10  # that hold boilerplate
 LINE_TEMPLATES = "text_hash long, line int, leaf long, templates array<long>"
 
 
@@ -114,7 +114,7 @@ def recurring_templates(shared: DataFrame, texts: DataFrame, least_documents: in
             .where(F.col("documents") >= least_documents).select("template"))
 
 
-def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, least_share: float = LEAST_SHARE,
+def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS,
                          count_as: str = "dropped_lines") -> DataFrame:
     """``docs`` with boilerplate lines removed from ``text``, and their number as ``count_as``.
 
@@ -122,10 +122,12 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS
     named ``count_as``, which is replaced. A text that was all boilerplate becomes
     empty, and a null text stays null. Repeated rows get the same result each. Lines
     end at line feeds; lines without words are kept. An empty table gives no rows.
+
+    Documents that lack a line have no say in it: it goes once ``least_documents`` unlike
+    ones hold it, however many others there are. Pass more where chance repeats sentences.
     """
     marked = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_hash"))
     texts = marked.select("text_hash", "row.text")
-    least_documents = max(least_documents, int(docs.count() * least_share))
     shared = shared_lines(texts, least_documents)
     recurring = stored(recurring_templates(shared, texts, least_documents), "recurring")
     dropped = stored(shared.join(broadcast_if_small(recurring, F.lit(8)), "template", "left_semi")
