@@ -45,6 +45,25 @@ def test_snapshots_count_orders_without_listing_them(spark):
     assert all(r.total_order_count == len(r.order_ids) for r in listed.collect())
 
 
+def test_lists_of_a_busy_day_grow_in_blocks(spark):
+    pick = random.Random(5)
+    rows = [(0, i, DAY + dt.timedelta(seconds=i // 2 * 5), i % 7 // 6, "s", pick.randint(1, 60), 1.0, 1,
+             DAY + dt.timedelta(seconds=pick.randint(0, 80_000))) for i in range(200)]
+    expected = {}
+    for tick in range(100):
+        for site in {r[3] for r in rows[2 * tick:2 * tick + 2]}:
+            so_far = [r for r in rows[:2 * tick + 2] if r[3] == site]
+            expected[DAY + dt.timedelta(seconds=5 * tick + 5), site] = (
+                sorted({r[5] for r in so_far}), [r[8].strftime("%Y-%m-%d %H:%M:%S") for r in so_far])
+    lines = site_metrics.add_window(spark.createDataFrame(rows, LINES))
+    for block in (1, 7, 1000):
+        snaps = snapshots.refresh_snapshots(lines, with_date_times=True, block_ticks=block)
+        got = {(r.snapshot_at, r.site_id): (r.order_ids, r.date_times) for r in snaps.collect()}
+        assert got == expected and snaps.count() == len(expected)
+    assert "_block" in "".join(x for x in snaps._jdf.queryExecution().executedPlan().toString().splitlines()
+                               if "Window" in x and "order_ids" in x)
+
+
 def test_lines_are_not_shuffled_by_window_end(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
