@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from sitepulse.functions.timefmt import DAY_US, SECOND_US
-from sitepulse.operators import lateness
+from sitepulse.operators import lateness, site_metrics, snapshots
 from sitepulse.plans import sales, students
 
 
@@ -52,3 +54,20 @@ def test_running_count_window_is_keyed_by_block(spark, sf001):
     for keys, order in windows:
         # The row-level window is keyed by block; the prefix window runs over blocks.
         assert "_blk" in keys or order.startswith("_blk")
+
+
+def test_open_site_days_are_settled_before_their_lists_grow(spark):
+    at = F.timestamp_seconds(F.lit(1_790_000_000) + F.col("id") * 7)
+    lines = site_metrics.add_window(spark.range(50).select(
+        F.lit(0).alias("msg_partition"), F.col("id").alias("msg_offset"), at.alias("ingest_ts"), at.alias("event_ts"),
+        F.lit(1).cast("bigint").alias("site_id"), F.lit("a").alias("site_name"), F.col("id").alias("order_id"),
+        F.lit(1.5).alias("price"), F.lit(2).alias("quantity")))
+    shown = snapshots.all_open_ticks(snapshots.refresh_ticks(lines), snapshots.tick_watermarks(lines))
+    plan = shown._jdf.queryExecution().executedPlan().toString()
+    above_lists = plan[:plan.index("Window [collect_list")]
+    assert "Generate explode" in above_lists
+    assert not re.search(r"Exchange|Join|\bSort\b|Window", above_lists)
+    rows = shown.orderBy("snapshot_at").collect()
+    # A tick without a line repeats the one before it.
+    assert [r["order_ids"] for r in rows] == [list(range(r["sub_order_count"])) for r in rows]
+    assert len(rows) > 50 and rows[-1]["sub_order_count"] == 50
