@@ -51,13 +51,16 @@ def parse_object(payload: Column, fields: Sequence[Field]) -> Column:
                        T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in [*names, "_end"]])),
                        _PARSE_OPTIONS)
 
-    def checked(pair: Column) -> Column:
-        first = F.get(pair, F.lit(0))
-        whole = (F.size(pair) == 2) & first.isNotNull() & (F.get(pair, F.lit(1))["_end"] == end)
-        return F.struct(*[F.when(whole, first[n]).alias(n) for n in names],
-                        F.when(F.coalesce(whole, F.lit(False)), None).otherwise(payload).alias(CORRUPT))
+    def whole(pair: Column) -> Column:
+        return payload.rlike(r"\}\s*$") & (F.size(pair) == 2) & F.get(pair, F.lit(0)).isNotNull() & (F.get(pair, F.lit(1))["_end"] == end)
 
-    return F.get(F.transform(F.array(pair), checked), F.lit(0))
+    def texts(pair: Column) -> Column:
+        return F.struct(*[F.get(pair, F.lit(0))[n].alias(n) for n in names], F.lit(None).cast("string").alias(CORRUPT))
+
+    # The check is a filter, so it runs once for a payload and not once for each field.
+    found = F.transform(F.filter(F.array(pair), whole), texts)
+    return F.coalesce(F.get(found, F.lit(0)),
+                      F.struct(*[F.lit(None).cast("string").alias(n) for n in names], payload.alias(CORRUPT)))
 
 
 def text_column(field: Field) -> str:
@@ -109,34 +112,28 @@ def is_json_object(payload: Column) -> Column:
     ``parse_object`` flags broken text, other roots and text after the object
     through the corrupt column.
     """
-    return payload.isNotNull() & F.col(CORRUPT).isNull() & payload.rlike(r"\}\s*$")
+    return payload.isNotNull() & F.col(CORRUPT).isNull()
 
 
-def _char_between(ch: Column, chars: str) -> Column:
-    cond = ch.between("0", "9")
-    for c in chars:
-        cond = cond | (ch == c)
-    return cond
+WHOLE_NUMBER = r"^-?[0-9]+\z"
+DECIMAL_NUMBER = r"^[0-9.-](.*[0-9.])?\z"
 
 
 def convert_text(text: Column, sql_type: str) -> Column:
     """Convert a field's text to its type; null when absent or not a valid value.
 
     Integers must be decimal digits with an optional leading minus; decimals
-    may add a fraction and an exponent. The cast does the parsing; the checks
-    on the first and last character reject what the cast alone would also
-    accept (padding, a plus sign, type suffixes, NaN, Infinity, hex forms).
+    may add a fraction and an exponent. The cast does the parsing; the patterns
+    reject what the cast alone would also accept (padding, a plus sign, type
+    suffixes, NaN, Infinity, hex forms).
     """
-    first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
     if sql_type in ("bigint", "int"):
-        plain = _char_between(first, "-") & last.between("0", "9")
-        return F.when(plain, text.try_cast(sql_type))
+        return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(sql_type))
     if sql_type == "epoch_ms":
         value = convert_text(text, "bigint")
         return F.when(value.between(-MOST_EPOCH_MS, MOST_EPOCH_MS), value)
     if sql_type == "double":
-        plain = (_char_between(first, "-.") & _char_between(last, ".")
-                 & ~text.contains("x") & ~text.contains("X"))
+        plain = text.rlike(DECIMAL_NUMBER) & ~text.contains("x") & ~text.contains("X")
         return F.when(plain, text.try_cast("double"))
     if sql_type == "boolean":
         return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
@@ -145,9 +142,15 @@ def convert_text(text: Column, sql_type: str) -> Column:
     raise ValueError(f"unsupported field type {sql_type}")
 
 
-def decoded_fields(fields: Sequence[Field]) -> list[Column]:
-    """Typed columns, one per field, named by the field's column name."""
-    return [convert_text(F.col(text_column(f)), f.sql_type).alias(f.column) for f in fields]
+def decoded_fields(fields: Sequence[Field]) -> Column:
+    """An array of one struct with the typed fields, named by their column names.
+
+    The conversions run inside ``transform``. As plain columns they would be compiled into one
+    method that is too long for the JVM to optimise, which takes several times as long.
+    """
+    texts = F.array(F.struct(*[text_column(f) for f in fields]))
+    return F.transform(texts, lambda text: F.struct(
+        *[convert_text(text[text_column(f)], f.sql_type).alias(f.column) for f in fields]))
 
 
 def plain_decimal(number: Column) -> Column:

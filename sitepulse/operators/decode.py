@@ -35,7 +35,7 @@ def classify_records(messages: DataFrame, fields: Sequence[Field],
 def classify_texts(texts: DataFrame, columns: Sequence[str], fields: Sequence[Field],
                    required: Sequence[str]) -> DataFrame:
     """The typed fields and reasons of records whose field texts have been read, with ``columns`` of theirs."""
-    typed = texts.select(*texts.columns, F.inline(F.array(F.struct(*J.decoded_fields(fields)))))
+    typed = texts.select(*texts.columns, F.inline(J.decoded_fields(fields)))
     bad = F.lit(False)
     for f in fields:
         if f.sql_type != "string":

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from sitepulse.functions.timefmt import DAY_US, SECOND_US
-from sitepulse.operators import lateness, site_metrics, snapshots
+from sitepulse.operators import decode, lateness, site_metrics, snapshots
 from sitepulse.plans import sales, students
 
 
@@ -71,3 +71,12 @@ def test_open_site_days_are_settled_before_their_lists_grow(spark):
     # A tick without a line repeats the one before it.
     assert [r["order_ids"] for r in rows] == [list(range(r["sub_order_count"])) for r in rows]
     assert len(rows) > 50 and rows[-1]["sub_order_count"] == 50
+
+
+def test_decoding_compiles_to_methods_that_the_jvm_optimises(spark):
+    messages = spark.range(1).select(
+        F.lit(0).alias("msg_partition"), F.col("id").alias("msg_offset"),
+        F.timestamp_seconds("id").alias("ingest_ts"), F.lit("{}").alias("payload"))
+    stages = decode.order_records(messages)._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert sizes and 0 < max(sizes) < 8000  # bytes; longer methods are interpreted
