@@ -44,7 +44,7 @@ RARE_MATCHES = 0.05  # assumed for a shingle that is not frequent
 BLOCK_SETS = 2000
 RANGE_SHINGLES = 4 << 20  # counted at a time, about
 PACKED_SHINGLES = 1 << 20  # counted by a task before it sends them
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 
 def needed_overlap(size: int, percent: int = PERCENT) -> int:
@@ -61,13 +61,16 @@ def linked(common, size, other_size, percent: int = PERCENT):
     return 100 * common >= percent * (size + other_size - common)
 
 
-def set_id(shingles: np.ndarray) -> int:
-    """A hash of a whole set, whatever its order."""
-    if not len(shingles):
-        return 0
-    mixed = (np.bitwise_xor.reduce(mix(shingles + np.uint64(7)), keepdims=True)
-             + np.add.reduce(shingles, keepdims=True) + np.uint64(len(shingles)))
-    return int(mix(mixed).view(np.int64)[0])
+def set_ids(sets: list[np.ndarray]) -> list[int]:
+    """A hash of each whole set, whatever its order; 0 for an empty one."""
+    sizes = np.array([len(s) for s in sets], np.int64)
+    ids, filled = np.zeros(len(sets), np.int64), np.flatnonzero(sizes)
+    if len(filled):
+        shingles, starts = np.concatenate(sets), (np.cumsum(sizes) - sizes)[filled]
+        mixed = (np.bitwise_xor.reduceat(mix(shingles + np.uint64(7)), starts)
+                 + np.add.reduceat(shingles, starts) + sizes[filled].astype(np.uint64))
+        ids[filled] = mix(mixed).view(np.int64)
+    return ids.tolist()
 
 
 def _new_sets(batches, seen: set[int]):
@@ -76,8 +79,8 @@ def _new_sets(batches, seen: set[int]):
         for part in slices(batch, "text", SLICE_BYTES):
             found = []
             sets = shingle_sets(find_words(part.column("text"), lower=True))
-            for doc_id, shingles in zip(part.column("doc_id").to_pylist(), sets, strict=True):
-                if len(shingles) and (key := set_id(shingles)) not in seen:
+            for doc_id, key, shingles in zip(part.column("doc_id").to_pylist(), set_ids(sets), sets, strict=True):
+                if len(shingles) and key not in seen:
                     seen.add(key)
                     found.append((doc_id, key, shingles))
             if found:
@@ -90,7 +93,7 @@ def describe_sets(docs: DataFrame) -> DataFrame:
         sets = shingle_sets(find_words(part.column("text"), lower=True))
         return pa.RecordBatch.from_arrays(
             [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-             pa.array([set_id(s) for s in sets], pa.int64())], ["doc_id", "n_shingles", "set_id"])
+             pa.array(set_ids(sets), pa.int64())], ["doc_id", "n_shingles", "set_id"])
 
     return docs.mapInArrow(per_slice(describe), "doc_id long, n_shingles long, set_id long")
 
@@ -118,8 +121,9 @@ def frequent_shingles(docs: DataFrame, shingles: int, most: int = MOST_FREQUENT)
     def portions(batches):
         held, total = [], 0
         for found in _new_sets(batches, set()):
-            held += [own for *_, own in found]
-            total += sum(len(own) for *_, own in found)
+            # Copied, as a set would keep the whole array alive that it is part of.
+            held.append(np.concatenate([own for *_, own in found]))
+            total += len(held[-1])
             if total >= PACKED_SHINGLES:
                 yield np.concatenate(held)
                 held, total = [], 0

@@ -32,7 +32,7 @@ def fits_memory(df: DataFrame, size: Column, limit: int) -> bool:
     return (df.agg(F.sum(size)).first()[0] or 0) <= limit
 
 
-def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part's texts hold about ``most_bytes``; no text is cut."""
     sizes = batch.column(column)
     total, begin = 0, 0

@@ -92,12 +92,13 @@ def find_words(texts: pa.Array, lower: bool = False, kinds: np.ndarray = WORD_KI
     bytes of kind 0 belong to none.
     """
     data, row_start = text_bytes(texts)
-    kind = kinds[data]
+    kind = np.frombuffer(data.tobytes().translate(kinds.tobytes()), np.uint8)
     changes = np.ones(len(data) + 1, bool)
-    changes[1:-1] = kind[1:] != kind[:-1]
+    np.not_equal(kind[1:], kind[:-1], out=changes[1:-1])
     changes[row_start] = True
-    begins, ends = changes[:-1] & (kind > 0), changes[1:] & (kind > 0)
-    start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    places = np.flatnonzero(changes)
+    in_word = kind[places[:-1]] > 0
+    start, end = places[:-1][in_word], places[1:][in_word]
     return Words(data, row_start, start, end, np.searchsorted(start, row_start),
                  _hash_spans(data, start, end, _LOWER_CODES if lower else _BYTE_CODES))
 
@@ -132,14 +133,28 @@ def run_hashes(words: np.ndarray, k: int) -> np.ndarray:
 
 
 def shingle_sets(words: Words, k: int = 5) -> list[np.ndarray]:
-    """Sorted distinct hashes of every document's ``k``-word shingles.
+    """Sorted distinct hashes of every document's ``k``-word shingles, as parts of one array.
 
     A shorter document has one shingle, its whole sequence; an empty one has none.
     """
     first, last = words.first[:-1], words.first[1:]
-    runs, short = run_hashes(words.hash, k), np.flatnonzero((last > first) & (last - first < k))
-    sets = [np.unique(runs[a:b - k + 1]) if b - a >= k else runs[:0]
-            for a, b in zip(first.tolist(), last.tolist(), strict=True)]
-    for i, whole in zip(short, span_hashes(words.hash, first[short], last[short]), strict=True):
-        sets[i] = whole[None]
-    return sets
+    short = np.flatnonzero((last > first) & (last - first < k))
+    # A place for every word, so that even the shortest document has one for its shingle.
+    runs = np.zeros(len(words.hash), np.uint64)
+    full = run_hashes(words.hash, k)
+    runs[:len(full)] = full
+    runs[first[short]] = span_hashes(words.hash, first[short], last[short])
+    size = np.where(last - first >= k, last - first - k + 1, np.minimum(last - first, 1))
+    for a, b in zip(first.tolist(), (first + size).tolist(), strict=True):
+        runs[a:b].sort()
+    distinct = np.ones(len(runs), bool)
+    np.not_equal(runs[1:], runs[:-1], out=distinct[1:])
+    distinct[first[size > 0]] = True
+    # Runs that reach into the next document are no shingles.
+    edges = np.zeros(len(runs) + 1, np.int8)
+    edges[first[size > 0]] += 1
+    np.subtract.at(edges, (first + size)[size > 0], 1)
+    distinct &= np.cumsum(edges[:-1], dtype=np.int8) > 0
+    found = runs[distinct]
+    ends = np.concatenate([[0], np.cumsum(distinct)])[words.first].tolist()
+    return [found[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]

@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -141,6 +142,28 @@ def test_frequent_shingles_are_counted_exactly_in_ranges_and_portions(spark, mon
     assert len({int(k) >> 32 for k in keys}) > 5
 
 
+def test_shingles_of_short_and_blank_texts_do_not_reach_into_the_next():
+    texts = [None, "a", "", "a b c d", "a b c d e", "a b c d e a b c d e", " \n", "A b c d", "x y"]
+    sets = shingle_sets(find_words(pa.array(texts), lower=True))
+    assert [len(own) for own in sets] == [0, 1, 0, 1, 1, 5, 0, 1, 1]
+    ids = near_duplicates.set_ids(sets)
+    assert ids[3] == ids[7] and ids[0] == ids[2] == ids[6] == 0 and len(set(ids)) == 6
+
+
+def test_a_large_batch_of_texts_is_searched_in_little_memory():
+    rng = random.Random(9)
+    texts = [text(rng, 400) for _ in range(2000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts)), pa.int64()), pa.array(texts)], ["doc_id", "text"])
+    tracemalloc.start()
+    try:
+        for found in near_duplicates._new_sets([batch], set()):
+            del found
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 << 20, f"{peak >> 20} MB for {batch.nbytes >> 20} MB of text"
+
+
 def test_a_large_ring_is_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 50)
     rng = np.random.default_rng(12)
