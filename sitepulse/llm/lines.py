@@ -32,19 +32,19 @@ LINE_TEMPLATES = "text_hash long, line int, leaf long, templates array<long>"
 def _lines(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Row, number within the row, first word and end of every line with words."""
     breaks = np.flatnonzero(words.data == 10) + 1
-    line_of_word = np.searchsorted(breaks, words.start, "right")
-    row_of_word = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
-    first = np.flatnonzero(np.r_[True, (line_of_word[1:] != line_of_word[:-1]) | (row_of_word[1:] != row_of_word[:-1])]
-                           ) if len(words.start) else np.zeros(0, np.int64)
-    row = row_of_word[first]
-    line = line_of_word[first] - np.searchsorted(breaks, words.row_start[row], "right")
+    # A line begins with the first word of a row or after a break.
+    first = np.unique(np.concatenate([words.first[:-1], np.searchsorted(words.start, breaks)]))
+    first = first[first < len(words.start)]
+    row = np.searchsorted(words.first, first, "right") - 1
+    line = np.searchsorted(breaks, words.start[first], "right") - np.searchsorted(breaks, words.row_start[row], "right")
     return row, line, first, np.append(first[1:], len(words.start))
 
 
 def _leaves(words: Words, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each line's leaf; each word's hash, 0 if it has digits; and the number of words without digits before each."""
-    digits = np.concatenate([[0], np.cumsum((words.data >= 48) & (words.data <= 57))])
-    fixed = digits[words.end] == digits[words.start]
+    digits = words.data - np.uint8(48) < 10
+    # Only blanks stand between words, so each part from one word's start to the next tells of that word.
+    fixed = ~np.logical_or.reduceat(digits, words.start) if len(words.start) else np.zeros(0, bool)
     hashes = np.where(fixed, words.hash, np.uint64(0))
     leaf = mix(span_hashes(hashes, first, np.minimum(first + LEADING, last)) + (last - first).astype(np.uint64))
     return leaf, hashes, np.concatenate([[0], np.cumsum(fixed)])
